@@ -1,0 +1,23 @@
+SELECT metric, value FROM (
+  SELECT o.*, i.* FROM
+    (SELECT count(*) AS instalacoes, avg(CAST(gerou_pedido AS DOUBLE)) AS s1,
+            avg(CAST(gerou_pedido_valido_faturado AS DOUBLE)) AS s2 FROM install_flags) i,
+    (SELECT count(*) AS pedidos, count_if(valido) AS validos, count_if(faturado) AS faturados,
+            count_if(valido_faturado) AS vf,
+            coalesce(CAST(sum(CAST(receita AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS receita FROM order_flags) o
+) t,
+LATERAL (VALUES
+  (1, 'Instalações', CAST(instalacoes AS DOUBLE)),
+  (2, 'Pedidos', CAST(pedidos AS DOUBLE)),
+  (3, 'Pedidos válidos', CAST(validos AS DOUBLE)),
+  (4, 'Pedidos faturados (no CRM)', CAST(faturados AS DOUBLE)),
+  (5, 'Pedidos válidos e faturados', CAST(vf AS DOUBLE)),
+  (6, 'Taxa de validação (%)', round_even(validos::DOUBLE / nullif(pedidos, 0) * 100.0 * 10.0, 0) / 10.0),
+  (7, 'Taxa de faturamento das válidas (%)', round_even(vf::DOUBLE / nullif(validos, 0) * 100.0 * 10.0, 0) / 10.0),
+  (8, 'Conversão final (%)', round_even(vf::DOUBLE / nullif(pedidos, 0) * 100.0 * 10.0, 0) / 10.0),
+  (9, 'Receita faturada válida (R$)', round_even(receita * 100.0, 0) / 100.0),
+  (10, 'Ticket médio (R$)', round_even(receita / nullif(vf, 0)::DOUBLE * 100.0, 0) / 100.0),
+  (11, 'Instalações que geraram pedido (%)', round_even(s1 * 100.0 * 10.0, 0) / 10.0),
+  (12, 'Instalações com pedido válido e faturado (%)', round_even(s2 * 100.0 * 10.0, 0) / 10.0)
+) AS m(pos, metric, value)
+ORDER BY pos

@@ -1,0 +1,3 @@
+SELECT categoria_conversao, count(*) AS pedidos,
+       round_even(count(*)::DOUBLE / sum(count(*)) OVER () * 100.0 * 10.0, 0) / 10.0 AS pct
+FROM ft_conversao GROUP BY categoria_conversao ORDER BY pedidos DESC

@@ -1,0 +1 @@
+SELECT * EXCLUDE (_user_id, _country_code, _crm_order_date) FROM ft_conversao

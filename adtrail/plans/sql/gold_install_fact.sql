@@ -1,0 +1 @@
+SELECT * FROM ft_instalacao

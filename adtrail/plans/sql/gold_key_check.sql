@@ -1,0 +1,6 @@
+SELECT 'dim_usuario' AS "table", count(*) AS linhas,
+       (SELECT count(*) FROM (SELECT user_id FROM dim_usuario GROUP BY 1 HAVING count(*) > 1)) AS repetidas FROM dim_usuario
+UNION ALL SELECT 'ft_instalacao', count(*),
+       (SELECT count(*) FROM (SELECT pk_instalacao FROM ft_instalacao GROUP BY 1 HAVING count(*) > 1)) FROM ft_instalacao
+UNION ALL SELECT 'ft_conversao', count(*),
+       (SELECT count(*) FROM (SELECT pk_conversao FROM ft_conversao GROUP BY 1 HAVING count(*) > 1)) FROM ft_conversao

@@ -1,0 +1 @@
+SELECT * FROM install_flags

@@ -1,0 +1 @@
+SELECT * FROM order_flags

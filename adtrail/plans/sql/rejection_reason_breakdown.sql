@@ -1,0 +1,13 @@
+SELECT motivo, pedidos,
+       round_even(pedidos::DOUBLE / nullif(total, 0) * 100.0 * 10.0, 0) / 10.0 AS pct_pedidos
+FROM (
+  SELECT count(*) AS total,
+         count_if(NOT coalesce(is_primary_attribution, false)) AS r1,
+         count_if(validacao_data_atribuicao = 'No') AS r2, count_if(validacao_time_zone = 'No') AS r3,
+         count_if(validacao_axx = 'No') AS r4, count_if(validacao_geo = 'No') AS r5,
+         count_if(currency_validation = 'No') AS r6, count_if(validacao_article = 'No') AS r7
+  FROM ft_conversao) t,
+LATERAL (VALUES (1, 'Atribuição não primária', r1), (2, 'Data de atribuição anterior a 08/05/2025', r2),
+                (3, 'Fuso horário fora da janela', r3), (4, 'Pedido fora do padrão ABR', r4),
+                (5, 'País divergente', r5), (6, 'Moeda divergente', r6), (7, 'Artigo inválido', r7)) AS m(pos, motivo, pedidos)
+ORDER BY pedidos DESC, pos

@@ -1,0 +1,8 @@
+SELECT rule, outcome, expected_currency, count(*) AS eventos FROM (
+  SELECT 'validacao_data_atribuicao' AS rule, validacao_data_atribuicao AS outcome, NULL AS expected_currency FROM event_regras
+  UNION ALL SELECT 'validacao_axx', validacao_axx, NULL FROM event_regras
+  UNION ALL SELECT 'validacao_geo', validacao_geo, NULL FROM event_regras
+  UNION ALL SELECT 'currency_validation', currency_validation, expected_currency FROM event_regras
+  UNION ALL SELECT 'validacao_article', validacao_article, NULL FROM event_regras
+  UNION ALL SELECT 'validacao_time_zone', validacao_time_zone, NULL FROM event_regras)
+GROUP BY ALL

@@ -1,0 +1,2 @@
+SELECT 'install' AS "table", count(*) AS linhas, count(DISTINCT user_id) AS distintos FROM silver_install
+UNION ALL SELECT 'faturadas', count(*), count(DISTINCT order_id) FROM silver_faturadas
