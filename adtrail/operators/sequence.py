@@ -5,6 +5,10 @@ rows are range-partitioned on the order (Spark samples the keys so the ranges ar
 balanced, hot time spans included), sorted inside each range, numbered locally, and
 shifted by the row count of all earlier ranges. The per-range counts have one row per
 partition, a size bounded by the partition count, so they are broadcast safely.
+
+The counts and the numbered rows must see the same ranges, so both read one persisted
+relation built on one range shuffle: a lost executor's blocks are recomputed through
+that same shuffle and its fixed range bounds, giving the same partitions again.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.session import reliable_checkpoint
+from pyspark import StorageLevel
 
 _PART = "_seq_part"
 _MONO = "_seq_mono"
@@ -36,9 +40,7 @@ def global_sequence(
     """Prepend ``id_col`` numbering all rows 1..n in ascending ``order`` (NULLs last).
 
     ``tiebreak`` columns order rows tied on ``order`` so the numbering is reproducible;
-    rows tied on everything are interchangeable copies. The ranged, locally numbered rows
-    are checkpointed once so the counts and the final ids come from the same data, even
-    if executors are lost and tasks rerun.
+    rows tied on everything are interchangeable copies.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +51,7 @@ def global_sequence(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
     )
-    ranged = reliable_checkpoint(ranged)
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -34,22 +34,18 @@ def build_session(master: str | None = None, app_name: str = "adtrail", conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder: the context's, else ``spark.checkpoint.dir``.
+    """The shared checkpoint folder.
 
-    Raises when neither is set, rather than falling back to a local folder.
+    The context's checkpoint folder if one is set, else ``spark.checkpoint.dir``, else a
+    ``_checkpoints`` folder under the session's warehouse (shared storage as well).
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: point it at a folder on shared storage "
-            "so checkpoints survive the loss of an executor"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or f"{warehouse_dir(spark)}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, TS, D, DBL, B = T.StringType(), T.TimestampNTZType(), T.DateType(), T.DoubleType(), T.BooleanType()
@@ -59,7 +60,21 @@ def export_path(source_dir: str, name: str) -> str:
 
 def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one export (a Parquet file or folder named ``<name>.parquet``) with its schema."""
-    return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(source_dir, name))
+    return spread_scan(spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(source_dir, name)))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    An export delivered as one large file with a single row group is read by one task;
+    every row-wise step after it (JSON parsing, rules) would then run in that one task.
+    Large exports arrive as many files and row groups, and are left untouched. Rows are
+    spread by a hash of the whole row, which is deterministic when a task is rerun.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*df.columns))
+    return df
 
 
 @dataclass(frozen=True)
