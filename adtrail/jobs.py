@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import quality, reports
+from adtrail.plans import insights, quality, reports
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
 from adtrail.sources.layers import LayerStore
@@ -174,3 +174,141 @@ def gold_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold table sizes and repeated keys; fails if any key repeats."""
     layers = _layers(spark, source_dir)
     return quality.gold_key_check(layers.user_dim, layers.install_fact, layers.conversion_fact)
+
+
+# ------------------------------------------------------------------ analyses
+
+def _flags_with(layers: AuditLayers, *cols: str) -> DataFrame:
+    return reports.order_flags(layers.conversion_fact, layers.user_dim, layers.cfg, keep=cols)
+
+
+def state_order_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, validity and valid revenue per device state."""
+    return insights.state_order_breakdown(_flags_with(_layers(spark, source_dir), "state"))
+
+
+def platform_month_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, valid-invoiced orders and revenue per display platform."""
+    return insights.platform_month_kpis(_flags_with(_layers(spark, source_dir), "event_time"))
+
+
+def monthly_crm_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per CRM month: invoices, those matched to an app order, approved ones, billed value."""
+    layers = _layers(spark, source_dir)
+    return insights.monthly_crm_reconciliation(layers.silver_invoices, layers.first_events)
+
+
+def crm_orders_without_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned invoices whose order never appears as an app order event."""
+    layers = _layers(spark, source_dir)
+    return insights.crm_orders_without_events(layers.silver_invoices, layers.event_json)
+
+
+def revenue_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced orders whose app revenue differs from the CRM's."""
+    return insights.revenue_discrepancies(_layers(spark, source_dir).conversion_fact)
+
+
+def order_resend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders sent more than once and whether a later send would have passed."""
+    return insights.order_resend_summary(_layers(spark, source_dir).order_events)
+
+
+def install_to_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes from each install to its device's first order."""
+    layers = _layers(spark, source_dir)
+    return insights.install_to_first_order(layers.install_fact, layers.conversion_fact)
+
+
+def user_identity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices whose order events carry more than one shop login."""
+    return insights.user_identity_changes(_layers(spark, source_dir).order_events)
+
+
+def shared_customer_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shop logins used from several devices."""
+    ex = read_exports(spark, source_dir)
+    return insights.shared_customer_devices(ex.installs, ex.events)
+
+
+def rule_cutoff_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order validity recounted under the default and alternative rule settings."""
+    return insights.rule_cutoff_what_if(_layers(spark, source_dir).first_events, insights.WHAT_IF_SETTINGS)
+
+
+def daily_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The campaign funnel per calendar day."""
+    layers = _layers(spark, source_dir)
+    return insights.daily_conversion_funnel(layers.date_dim, layers.install_fact, _flags_with(layers, "event_time"))
+
+
+def site_quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installs, orders, validity, invoicing and revenue per publisher site."""
+    layers = _layers(spark, source_dir)
+    return insights.site_quality_scorecard(layers.install_fact, _flags_with(layers, "site_id"))
+
+
+def site_rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders failing each rejection reason per publisher site."""
+    return insights.site_rejection_reasons(_layers(spark, source_dir).conversion_fact)
+
+
+def top_sites_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty sites with the most invalid orders."""
+    return insights.top_sites_invalid_orders(_layers(spark, source_dir).conversion_fact)
+
+
+def top_users_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten devices with the most orders."""
+    return insights.top_users_by_orders(_layers(spark, source_dir).first_events)
+
+
+def currency_mismatch_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per (revenue currency, payload currency) pair."""
+    return insights.currency_mismatch_matrix(_layers(spark, source_dir).event_json)
+
+
+def weekday_order_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and valid-order share per weekday."""
+    layers = _layers(spark, source_dir)
+    return insights.weekday_order_validity(layers.conversion_fact, layers.date_dim)
+
+
+def local_offset_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local-time gap distribution per state, with time-zone failures."""
+    return insights.local_offset_by_state(_layers(spark, source_dir).event_rules)
+
+
+def user_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each device's order events grouped into sessions split by 30 idle minutes."""
+    return insights.user_order_sessions(_layers(spark, source_dir).order_events)
+
+
+def hourly_order_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices with ten or more order events in one clock hour."""
+    return insights.hourly_order_bursts(_layers(spark, source_dir).order_events)
+
+
+def approx_daily_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying devices and logins per day."""
+    return insights.approx_daily_distinct_buyers(read_export(spark, source_dir, "order_events"))
+
+
+def approx_distinct_devices_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering devices per publisher site."""
+    return insights.approx_distinct_devices_by_site(read_export(spark, source_dir, "order_events"))
+
+
+def approx_revenue_quantiles_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated order revenue quartiles and 99th percentile per display platform."""
+    return insights.approx_revenue_quantiles_by_platform(_flags_with(_layers(spark, source_dir), "event_revenue"))
+
+
+def approx_time_gap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and tails of the local-time gap per state."""
+    return insights.approx_time_gap_quantiles(_layers(spark, source_dir).event_rules)
+
+
+def event_previews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five raw events with the payload's order id and local time text."""
+    return insights.event_previews(read_export(spark, source_dir, "order_events"))

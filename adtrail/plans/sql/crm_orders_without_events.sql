@@ -1,0 +1,2 @@
+SELECT * FROM silver_faturadas
+WHERE order_id NOT IN (SELECT af_order_id FROM event_pedidos WHERE af_order_id IS NOT NULL)

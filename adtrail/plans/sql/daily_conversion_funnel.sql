@@ -1,0 +1,9 @@
+SELECT d.data, coalesce(i.n, 0) AS instalacoes, coalesce(o.pedidos, 0) AS pedidos,
+       coalesce(o.validos, 0) AS pedidos_validos, coalesce(o.faturados, 0) AS pedidos_faturados,
+       coalesce(o.vf, 0) AS pedidos_validos_faturados, coalesce(o.receita, 0.0) AS receita
+FROM dim_data d
+LEFT JOIN (SELECT CAST(install_time AS DATE) AS data, count(*) AS n FROM ft_instalacao GROUP BY 1) i ON i.data = d.data
+LEFT JOIN (SELECT CAST(c.event_time AS DATE) AS data, count(*) AS pedidos, count_if(f.valido) AS validos,
+                  count_if(f.faturado) AS faturados, count_if(f.valido_faturado) AS vf,
+                  coalesce(CAST(sum(CAST(f.receita AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS receita
+           FROM order_flags f JOIN ft_conversao c ON c.pk_conversao = f.pk_conversao GROUP BY 1) o ON o.data = d.data

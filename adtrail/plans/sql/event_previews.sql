@@ -1,0 +1,4 @@
+SELECT user_id, event_time, event_value, json_extract_string(_object, '$.af_order_id') AS af_order_id,
+       json_extract_string(_object, '$."time::local"') AS time_local_text
+FROM event_checked WHERE reason IS DISTINCT FROM 'payload'
+ORDER BY event_time, user_id, event_value LIMIT 5

@@ -1,0 +1,3 @@
+SELECT user_id, date_trunc('hour', event_time) AS hora, count(*) AS eventos,
+       count(DISTINCT af_order_id) AS pedidos_distintos
+FROM event_pedidos GROUP BY 1, 2 HAVING count(*) >= 10

@@ -1,0 +1,4 @@
+SELECT i.pk_instalacao, i.fk_user,
+       (epoch_us(o.first_time) - epoch_us(i.install_time)) / 60000000.0 AS minutos
+FROM ft_instalacao i JOIN (SELECT fk_user, min(event_time) AS first_time FROM ft_conversao GROUP BY 1) o
+  ON o.fk_user = i.fk_user

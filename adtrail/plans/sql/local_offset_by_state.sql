@@ -1,0 +1,3 @@
+SELECT upper(trim(state)) AS state, CAST(round(time_zone_difference_min, 0) AS BIGINT) AS diff_min,
+       count(*) AS eventos, count_if(validacao_time_zone = 'No') AS reprovados
+FROM event_regras WHERE time_zone_difference_min IS NOT NULL GROUP BY 1, 2

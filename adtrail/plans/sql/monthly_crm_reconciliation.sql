@@ -1,0 +1,6 @@
+SELECT mes_referencia, count(*) AS faturas, count_if(com) AS com_pedido,
+       count_if(status = 'Approved') AS aprovadas, count_if(status = 'Approved' AND com) AS aprovadas_com_pedido,
+       coalesce(CAST(sum(CAST(demand_value_lcy AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS valor_lcy
+FROM (SELECT f.*, f.order_id IN (SELECT af_order_id FROM ft_conversao WHERE af_order_id IS NOT NULL) AS com
+      FROM silver_faturadas f)
+GROUP BY 1

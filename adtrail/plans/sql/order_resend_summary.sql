@@ -1,0 +1,4 @@
+SELECT af_order_id, count(*) AS envios, min(event_time) AS primeiro_envio, max(event_time) AS ultimo_envio,
+       max(CASE WHEN order_event_seq = 1 THEN validate_event END) AS veredito_primeiro,
+       bool_or(validate_event = 'OK') AS algum_ok
+FROM event_pedidos WHERE af_order_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2

@@ -1,0 +1,4 @@
+SELECT f.platform, CAST(date_trunc('month', c.event_time) AS DATE) AS mes, count(*) AS pedidos,
+       count_if(f.valido_faturado) AS pedidos_validos_faturados,
+       coalesce(CAST(sum(CAST(f.receita AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS receita
+FROM order_flags f JOIN ft_conversao c ON c.pk_conversao = f.pk_conversao GROUP BY 1, 2

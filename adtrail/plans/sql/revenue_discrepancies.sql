@@ -1,0 +1,6 @@
+SELECT pk_conversao, af_order_id, event_revenue, crm_demand_value_lcy, crm_event_revenue,
+       crm_demand_value_lcy - event_revenue AS diff_lcy
+FROM ft_conversao
+WHERE faturada = 'Yes'
+  AND ((event_revenue IS NULL) <> (crm_demand_value_lcy IS NULL) OR abs(event_revenue - crm_demand_value_lcy) > 0.01
+       OR (event_revenue IS NULL) <> (crm_event_revenue IS NULL) OR abs(event_revenue - crm_event_revenue) > 0.01)

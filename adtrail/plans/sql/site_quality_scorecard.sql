@@ -1,0 +1,8 @@
+SELECT site_id, sum(i) AS instalacoes, sum(o) AS pedidos, sum(v) AS pedidos_validos, sum(fa) AS pedidos_faturados,
+       sum(vf) AS pedidos_validos_faturados, coalesce(CAST(sum(CAST(r AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS receita,
+       sum(v)::DOUBLE / nullif(sum(o), 0) AS taxa_validacao
+FROM (SELECT site_id, 1 AS i, 0 AS o, 0 AS v, 0 AS fa, 0 AS vf, 0.0 AS r FROM ft_instalacao
+      UNION ALL
+      SELECT c.site_id, 0, 1, f.valido::INT, f.faturado::INT, f.valido_faturado::INT, f.receita
+      FROM order_flags f JOIN ft_conversao c ON c.pk_conversao = f.pk_conversao)
+GROUP BY site_id

@@ -1,0 +1,11 @@
+SELECT site_id, motivo, pedidos, pedidos / total * 100.0 AS pct FROM (
+  SELECT site_id, count(*) AS total,
+         count_if(NOT coalesce(is_primary_attribution, false)) AS r1,
+         count_if(validacao_data_atribuicao = 'No') AS r2, count_if(validacao_time_zone = 'No') AS r3,
+         count_if(validacao_axx = 'No') AS r4, count_if(validacao_geo = 'No') AS r5,
+         count_if(currency_validation = 'No') AS r6, count_if(validacao_article = 'No') AS r7
+  FROM ft_conversao GROUP BY site_id) t,
+LATERAL (VALUES ('Atribuição não primária', r1), ('Data de atribuição anterior a 08/05/2025', r2),
+                ('Fuso horário fora da janela', r3), ('Pedido fora do padrão ABR', r4), ('País divergente', r5),
+                ('Moeda divergente', r6), ('Artigo inválido', r7)) AS m(motivo, pedidos)
+WHERE pedidos > 0

@@ -1,0 +1,4 @@
+SELECT upper(trim(c.state)) AS state, count(*) AS pedidos, count_if(f.valido) AS pedidos_validos,
+       count_if(f.valido_faturado) AS pedidos_validos_faturados,
+       coalesce(CAST(sum(CAST(f.receita AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS receita
+FROM order_flags f JOIN ft_conversao c ON c.pk_conversao = f.pk_conversao GROUP BY 1

@@ -1,0 +1,5 @@
+SELECT CAST(row_number() OVER (ORDER BY pedidos_invalidos DESC, site_id) AS INTEGER) AS rank,
+       site_id, pedidos_invalidos, pedidos
+FROM (SELECT site_id, count_if(validate_event = 'Not OK') AS pedidos_invalidos, count(*) AS pedidos
+      FROM ft_conversao WHERE site_id IS NOT NULL GROUP BY 1 HAVING count_if(validate_event = 'Not OK') > 0)
+ORDER BY pedidos_invalidos DESC, site_id LIMIT 20

@@ -1,0 +1,4 @@
+SELECT CAST(row_number() OVER (ORDER BY pedidos DESC, user_id) AS INTEGER) AS rank, user_id, pedidos, pedidos_validos
+FROM (SELECT user_id, count(*) AS pedidos, count_if(validate_event = 'OK') AS pedidos_validos
+      FROM event_pedidos WHERE order_event_seq = 1 GROUP BY 1)
+ORDER BY pedidos DESC, user_id LIMIT 10

@@ -1,0 +1,3 @@
+SELECT user_id, count(DISTINCT customer_user_id) AS logins,
+       arg_max(customer_user_id, (event_time, event_id)) FILTER (WHERE customer_user_id IS NOT NULL) AS ultimo_login
+FROM event_pedidos GROUP BY 1 HAVING count(DISTINCT customer_user_id) >= 2

@@ -1,0 +1,9 @@
+SELECT user_id, min(event_time) AS inicio, max(event_time) AS fim, count(*) AS eventos,
+       count(DISTINCT af_order_id) AS pedidos_distintos
+FROM (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS sess
+      FROM (SELECT user_id, event_time, event_id, af_order_id,
+                   CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, event_id) IS NULL
+                          OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, event_id)
+                             > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
+            FROM event_pedidos))
+GROUP BY user_id, sess

@@ -1,0 +1,3 @@
+SELECT d.dia_semana, d.nome_dia, count(*) AS pedidos, count_if(c.validate_event = 'OK') AS pedidos_validos,
+       count_if(c.validate_event = 'OK')::DOUBLE / count(*) AS taxa
+FROM ft_conversao c JOIN dim_data d ON d.sk_data = c.fk_data_evento GROUP BY 1, 2
