@@ -8,13 +8,17 @@ table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
 from adtrail.plans import insights, quality, reports
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
+from adtrail.session import stream_checkpoint_root, warehouse_dir
 from adtrail.sources.layers import LayerStore
+from adtrail.streaming import jobs as streaming
 
 
 def _layers(spark: SparkSession, source_dir: str, *materialize: str, cfg: AuditConfig = DEFAULT_CONFIG) -> AuditLayers:
@@ -312,3 +316,51 @@ def approx_time_gap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 def event_previews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five raw events with the payload's order id and local time text."""
     return insights.event_previews(read_export(spark, source_dir, "order_events"))
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> streaming.StreamPaths:
+    """Sink and checkpoint folders of a streaming job, distinct per source folder."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return streaming.StreamPaths(
+        sink=f"{warehouse_dir(spark)}/streams/{name}/{tag}",
+        checkpoint=f"{stream_checkpoint_root(spark)}/{name}/{tag}",
+    )
+
+
+def stream_event_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule flags applied continuously to arriving order events; bad payloads quarantined."""
+    events = streaming.stream_export(spark, source_dir, "order_events")
+    return streaming.run_event_rules(spark, events, _stream_paths(spark, "stream_event_rules", source_dir))
+
+
+def stream_install_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installs cleaned continuously, one row per device and install time."""
+    installs = streaming.stream_export(spark, source_dir, "app_installs")
+    return streaming.run_install_dedup(spark, installs, _stream_paths(spark, "stream_install_dedup", source_dir))
+
+
+def stream_first_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's earliest event kept as events stream in."""
+    events = streaming.stream_export(spark, source_dir, "order_events")
+    return streaming.run_first_order_events(spark, events, _stream_paths(spark, "stream_first_order_events", source_dir))
+
+
+def stream_daily_order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-day order and validity counts maintained as events stream in."""
+    events = streaming.stream_export(spark, source_dir, "order_events")
+    return streaming.run_daily_order_kpis(spark, events, _stream_paths(spark, "stream_daily_order_kpis", source_dir))
+
+
+def stream_order_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Burst alerts from the event stream: ten or more events by a device in a clock hour."""
+    events = streaming.stream_export(spark, source_dir, "order_events")
+    return streaming.run_order_bursts(spark, events, _stream_paths(spark, "stream_order_bursts", source_dir))
+
+
+def stream_crm_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming order events matched against the current CRM invoice table."""
+    events = streaming.stream_export(spark, source_dir, "order_events")
+    invoices = _layers(spark, source_dir).silver_invoices
+    return streaming.run_crm_match(spark, events, invoices, _stream_paths(spark, "stream_crm_match", source_dir))

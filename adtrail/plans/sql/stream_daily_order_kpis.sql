@@ -1,0 +1,3 @@
+SELECT CAST(event_time AS DATE) AS data, count(*) AS pedidos, count_if(validate_event = 'OK') AS pedidos_validos,
+       coalesce(CAST(sum(CAST(CASE WHEN validate_event = 'OK' THEN event_revenue END AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS receita_app
+FROM event_pedidos WHERE order_event_seq = 1 GROUP BY 1

@@ -1,0 +1 @@
+SELECT * EXCLUDE (event_id, validate_event, clean_event, order_event_seq) FROM event_pedidos WHERE order_event_seq = 1
