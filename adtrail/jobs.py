@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import insights, quality, reports
+from adtrail.plans import insights, quality, refresh, reports
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
 from adtrail.session import stream_checkpoint_root, warehouse_dir
@@ -364,3 +364,19 @@ def stream_crm_match(spark: SparkSession, source_dir: str) -> DataFrame:
     events = streaming.stream_export(spark, source_dir, "order_events")
     invoices = _layers(spark, source_dir).silver_invoices
     return streaming.run_crm_match(spark, events, invoices, _stream_paths(spark, "stream_crm_match", source_dir))
+
+
+# ------------------------------------------------------------ whole-audit runs
+
+def _raw_exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_export(spark, source_dir, name) for name in refresh.BRONZE_TABLES}
+
+
+def bronze_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the three exports into bronze and report rows read against rows stored."""
+    return refresh.load_bronze(spark, _raw_exports(spark, source_dir), LayerStore(spark))
+
+
+def campaign_audit_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every layer from the exports, with the stop conditions; returns the KPIs."""
+    return refresh.refresh_audit(spark, _raw_exports(spark, source_dir), LayerStore(spark))
