@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import insights, quality, refresh, reports
+from adtrail.plans import insights, models, quality, refresh, reports
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
 from adtrail.session import stream_checkpoint_root, warehouse_dir
@@ -380,3 +380,27 @@ def bronze_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def campaign_audit_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every layer from the exports, with the stop conditions; returns the KPIs."""
     return refresh.refresh_audit(spark, _raw_exports(spark, source_dir), LayerStore(spark))
+
+
+# -------------------------------------------------------------- learned views
+
+def device_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices linked through shared shop logins, grouped into identity clusters."""
+    ex = read_exports(spark, source_dir)
+    return models.device_identity_clusters(ex.installs, ex.events)
+
+
+def order_approval_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out orders with the learned probability of ending valid, approved and invoiced."""
+    layers = _layers(spark, source_dir)
+    return models.order_approval_model(layers.conversion_fact, layers.user_dim)
+
+
+def site_fraud_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publisher sites clustered by rejection-reason and invoicing profile."""
+    return models.site_fraud_clusters(_layers(spark, source_dir).conversion_fact)
+
+
+def order_invoice_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-ahead forecast of valid invoiced orders and revenue over the campaign calendar."""
+    return models.order_invoice_forecast(daily_conversion_funnel(spark, source_dir))
