@@ -2,9 +2,9 @@
 
 ``AuditLayers`` wires the silver, gold and report builders together in dependency
 order. Each attribute is a DataFrame plan created on first use; nothing runs until a
-result is written or collected, except the event numbering, which checkpoints the
-numbered events once (the gold facts and both reports then read that checkpoint).
-With a ``LayerStore`` the layers named in ``materialize`` are written and read back.
+result is written or collected. The event numbering persists the range-partitioned
+events once, and the gold facts and both reports read that relation. With a
+``LayerStore`` the layers named in ``materialize`` are written and read back.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ class AuditLayers:
 
     @cached_property
     def _flattened(self) -> silver.FlattenedEvents:
-        return silver.split_events(self.exports.events)
+        both = self.store is not None and "event_quarantine" in self.materialize
+        return silver.split_events(self.exports.events, parse_once=both)
 
     @cached_property
     def event_json(self) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,15 +120,18 @@ def flatten_payload(parsed: DataFrame) -> DataFrame:
     )
 
 
-def split_events(events: DataFrame) -> FlattenedEvents:
+def split_events(events: DataFrame, parse_once: bool = False) -> FlattenedEvents:
     """Flatten the payload of every readable event and set the rest aside.
 
     A row is quarantined when its payload is text that is not one complete JSON object
     (empty, blank, cut off), or when its ``time::local`` is present but not a timestamp.
     NULL payloads are readable and give NULL fields. Both outputs together hold every
-    input row exactly once.
+    input row exactly once. With ``parse_once`` the parsed rows are persisted so that
+    writing both outputs parses each payload a single time.
     """
     parsed = _parsed_events(events)
+    if parse_once:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     flattened = flatten_payload(parsed.where(F.col("_reason").isNull()))
     quarantine = parsed.where(F.col("_reason").isNotNull()).select(
         *RAW_EVENT_COLUMNS, F.col("_reason").alias("reason")

@@ -61,3 +61,11 @@ def warehouse_dir(spark: SparkSession) -> str:
 def stream_checkpoint_root(spark: SparkSession) -> str:
     """Folder under the shared checkpoint folder for streaming query checkpoints."""
     return checkpoint_dir(spark).rstrip("/") + "/streams"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

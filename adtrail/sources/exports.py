@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, TS, D, DBL, B = T.StringType(), T.TimestampNTZType(), T.DateType(), T.DoubleType(), T.BooleanType()
@@ -68,12 +67,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
     An export delivered as one large file with a single row group is read by one task;
     every row-wise step after it (JSON parsing, rules) would then run in that one task.
-    Large exports arrive as many files and row groups, and are left untouched. Rows are
-    spread by a hash of the whole row, which is deterministic when a task is rerun.
+    Large exports arrive as many files and row groups, and are left untouched. The spread
+    is round-robin, which references no column, so column pruning still reaches the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores)
     return df
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.session import warehouse_dir
+from adtrail.session import path_exists, warehouse_dir
 
 LOAD_STAMP = "_data_carregamento"
 
@@ -57,8 +57,4 @@ class LayerStore:
         return self.spark.read.parquet(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.read(layer, table).schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.path(layer, table))

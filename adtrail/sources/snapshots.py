@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.dedup import pick_per_key
+from adtrail.session import path_exists
 
 _VERSION = "_store_batch"
 
@@ -41,10 +42,9 @@ class KeyedStore:
         return f"{self.path}/_commits"
 
     def last_batch(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self._log).agg(F.max("batch_id").alias("b")).first()
-        except Exception:
+        if not path_exists(self.spark, self._log):
             return None
+        row = self.spark.read.parquet(self._log).agg(F.max("batch_id").alias("b")).first()
         return None if row is None else row["b"]
 
     def current(self) -> DataFrame | None:
@@ -84,7 +84,6 @@ class BatchPartitions:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path).drop("batch")
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path).drop("batch")

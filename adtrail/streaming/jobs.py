@@ -21,6 +21,7 @@ from adtrail.plans.rules import apply_rules, validate_event
 from adtrail.functions.columns import exact_sum
 from adtrail.plans.gold import conversion_report
 from adtrail.sources.exports import EXPORT_SCHEMAS
+from adtrail.session import path_exists
 from adtrail.sources.snapshots import BatchPartitions, KeyedStore
 
 LATENESS = "10 days"
@@ -33,10 +34,7 @@ def stream_export(spark: SparkSession, source: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = f"{source.rstrip('/')}/{name}.parquet"
-    try:
-        files = spark.read.parquet(single).inputFiles()
-    except Exception:
-        files = []
+    files = spark.read.parquet(single).inputFiles() if path_exists(spark, single) else []
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
     if files:
