@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
 from adtrail.plans import insights, models, quality, refresh, reports
+from adtrail.operators import shaping
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
 from adtrail.session import stream_checkpoint_root, warehouse_dir
@@ -404,3 +405,12 @@ def site_fraud_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_invoice_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-ahead forecast of valid invoiced orders and revenue over the campaign calendar."""
     return models.order_invoice_forecast(daily_conversion_funnel(spark, source_dir))
+
+
+# Display platforms of the reports, as produced by ``display_platform``.
+DISPLAY_PLATFORMS = ("Android", "iOS")
+
+
+def platform_kpis_by_metric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The platform comparison transposed: one row per measure, one column per platform."""
+    return shaping.transpose_summary(platform_kpis(spark, source_dir), "platform", DISPLAY_PLATFORMS)

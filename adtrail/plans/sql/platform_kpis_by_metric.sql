@@ -1,0 +1,31 @@
+WITH i AS (
+  SELECT platform, count(*) AS instalacoes, count_if(gerou_pedido) AS instalacoes_com_pedido
+  FROM install_flags WHERE platform IS NOT NULL GROUP BY platform),
+o AS (
+  SELECT platform, count(*) AS pedidos, count_if(valido) AS pedidos_validos,
+         count_if(valido_faturado) AS pedidos_validos_faturados,
+         round_even(coalesce(CAST(sum(CAST(receita AS DECIMAL(38, 6))) AS DOUBLE), 0.0) * 100.0, 0) / 100.0
+             AS receita_faturada_valida
+  FROM order_flags WHERE platform IS NOT NULL GROUP BY platform),
+platform_kpis AS (
+SELECT coalesce(i.platform, o.platform) AS platform, i.instalacoes, i.instalacoes_com_pedido,
+       o.pedidos, o.pedidos_validos, o.pedidos_validos_faturados, o.receita_faturada_valida,
+       round_even(o.pedidos_validos::DOUBLE / nullif(o.pedidos, 0) * 100.0 * 10.0, 0) / 10.0 AS taxa_validacao_pct,
+       round_even(o.receita_faturada_valida / nullif(o.pedidos_validos_faturados, 0)::DOUBLE * 100.0, 0) / 100.0
+           AS ticket_medio,
+       round_even(i.instalacoes_com_pedido::DOUBLE / nullif(i.instalacoes, 0) * 100.0 * 10.0, 0) / 10.0
+           AS instalacoes_com_pedido_pct
+FROM i FULL OUTER JOIN o ON i.platform = o.platform
+)
+SELECT metrica, max(CASE WHEN platform = 'Android' THEN v END) AS Android,
+       max(CASE WHEN platform = 'iOS' THEN v END) AS iOS
+FROM (SELECT 'instalacoes' AS metrica, platform, CAST(instalacoes AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'instalacoes_com_pedido' AS metrica, platform, CAST(instalacoes_com_pedido AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'pedidos' AS metrica, platform, CAST(pedidos AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'pedidos_validos' AS metrica, platform, CAST(pedidos_validos AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'pedidos_validos_faturados' AS metrica, platform, CAST(pedidos_validos_faturados AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'receita_faturada_valida' AS metrica, platform, CAST(receita_faturada_valida AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'taxa_validacao_pct' AS metrica, platform, CAST(taxa_validacao_pct AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'ticket_medio' AS metrica, platform, CAST(ticket_medio AS DOUBLE) AS v FROM platform_kpis
+  UNION ALL SELECT 'instalacoes_com_pedido_pct' AS metrica, platform, CAST(instalacoes_com_pedido_pct AS DOUBLE) AS v FROM platform_kpis)
+GROUP BY metrica
