@@ -10,22 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _nulls_last_fields(cols: Sequence[str], descending: bool = False) -> list[Column]:
-    """Struct fields that sort each column ascending with NULLs last.
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    Each column becomes (is-null flag, value). Under ``min`` the flag puts non-NULL values
-    first; under ``max`` (``descending``) the inverted flag does the same for the greatest.
+
+def _packed(order: Sequence[str], carry: Sequence[str], descending: bool) -> str:
+    """SQL text of a struct that sorts by ``order`` (NULLs last), carrying ``carry``.
+
+    Each ordering column becomes (is-NULL flag, value): under ``min`` the flag puts
+    non-NULL values first; under ``max`` (``descending``) the inverted flag does the same
+    for the greatest. Built as one expression to keep plan construction cheap.
     """
-    fields = []
-    for i, c in enumerate(cols):
-        flag = F.col(c).isNotNull() if descending else F.col(c).isNull()
-        fields.append(flag.alias(f"_n{i}"))
-        fields.append(F.col(c).alias(f"_v{i}"))
-    return fields
+    parts = []
+    for i, c in enumerate(order):
+        flag = f"{_q(c)} IS NOT NULL" if descending else f"{_q(c)} IS NULL"
+        parts.append(f"'_n{i}', {flag}, '_v{i}', {_q(c)}")
+    parts += [f"'_c{i}', {_q(c)}" for i, c in enumerate(carry)]
+    return f"named_struct({', '.join(parts)})"
 
 
 def pick_per_key(
@@ -45,16 +50,12 @@ def pick_per_key(
     keys = list(keys)
     order = list(order)
     carry = [c for c in (carry if carry is not None else df.columns) if c not in keys and c not in order]
-    ordered_fields = _nulls_last_fields(order, descending=latest)
-    payload_fields = [F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]
-    packed = F.struct(*ordered_fields, *payload_fields)
-    agg = F.max(packed) if latest else F.min(packed)
-    picked = df.groupBy(*keys).agg(agg.alias("_pick"))
-    out = [F.col(k) for k in keys]
-    out += [F.col("_pick").getField(f"_v{i}").alias(c) for i, c in enumerate(order)]
-    out += [F.col("_pick").getField(f"_c{i}").alias(c) for i, c in enumerate(carry)]
-    wanted = [c for c in df.columns if c in set(keys) | set(order) | set(carry)]
-    return picked.select(*out).select(*wanted)
+    agg = "max" if latest else "min"
+    picked = df.groupBy(*keys).agg(F.expr(f"{agg}({_packed(order, carry, latest)})").alias("_pick"))
+    names = {k: _q(k) for k in keys}
+    names.update({c: f"_pick._v{i} AS {_q(c)}" for i, c in enumerate(order)})
+    names.update({c: f"_pick._c{i} AS {_q(c)}" for i, c in enumerate(carry)})
+    return picked.selectExpr(*[names[c] for c in df.columns if c in names])
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

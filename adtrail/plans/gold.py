@@ -38,15 +38,17 @@ def check_single_install(installs: DataFrame, listed: int = 1000) -> None:
     multiply its fact rows. The check is a grouped count; only offending ids reach the
     driver, and the message lists up to ``listed`` of them with their total.
     """
-    repeated = installs.groupBy("user_id").count().where(F.col("count") > 1)
-    if repeated.isEmpty():
+    repeated = installs.groupBy("user_id").count().where(F.col("count") > 1).select("user_id")
+    found = repeated.limit(listed + 1).collect()
+    if not found:
         return
-    total = repeated.count()
-    ids = sorted(r["user_id"] for r in repeated.select("user_id").limit(listed).collect())
-    more = "" if total <= listed else f" (and {total - listed} more)"
-    raise RepeatedInstallError(
-        f"{total} user_id values have more than one install row: {', '.join(map(str, ids))}{more}"
-    )
+    ids = sorted(str(r["user_id"]) for r in found[:listed])
+    if len(found) > listed:
+        total = repeated.count()
+        head = f"{total} user_id values have more than one install row, the first {listed}"
+    else:
+        head = f"{len(ids)} user_id values have more than one install row"
+    raise RepeatedInstallError(f"{head}: {', '.join(ids)}")
 
 
 def user_dimension(installs: DataFrame, order_events_df: DataFrame, check: bool = True) -> DataFrame:
