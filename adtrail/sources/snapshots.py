@@ -1,10 +1,12 @@
 """A keyed table kept current by idempotent batch upserts (for plain Parquet storage).
 
-Each committed batch writes a full new version of the table under ``<path>/v=<batch>``
-and then appends one row to the commit log ``<path>/_commits``. Readers take the version
-of the highest logged batch. A batch that stops part-way leaves either no new version or
-an unlogged one; rerunning it rewrites that version and logs it. A batch whose id is
-already logged is skipped, so replays change nothing.
+Merge-on-read: batch ``n`` writes only its own rows, already reduced to one per key, to
+``<path>/batches/batch=n``, so a write costs the size of the batch, not of the table.
+Reading picks, per key, the surviving row over all batches. A batch folder that holds
+Spark's job-commit marker is complete and a replay of that batch is skipped; a folder
+left by a write that stopped part-way has no marker and is written again, so replays and
+restarts neither lose nor repeat rows. Batch ids name batch contents. ``compact`` folds the batches into one base version, keeping
+reads proportional to the table rather than to its history.
 
 ``keep="first"`` keeps, per key, the first row by ``order`` (ascending, NULLs last), which
 is idempotent and independent of batch order; ``keep="latest"`` lets rows of a later
@@ -21,7 +23,12 @@ from pyspark.sql import functions as F
 from adtrail.operators.dedup import pick_per_key
 from adtrail.session import path_exists
 
-_VERSION = "_store_batch"
+_BATCH = "_store_batch"
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Parquet write into ``folder`` finished (its job-commit marker exists)."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
 
 
 class KeyedStore:
@@ -38,50 +45,90 @@ class KeyedStore:
         self.keep = keep
 
     @property
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
+    def _batches(self) -> str:
+        return f"{self.path}/batches"
 
-    def last_batch(self) -> int | None:
-        if not path_exists(self.spark, self._log):
-            return None
-        row = self.spark.read.parquet(self._log).agg(F.max("batch_id").alias("b")).first()
-        return None if row is None else row["b"]
+    @property
+    def _base(self) -> str:
+        return f"{self.path}/base"
 
-    def current(self) -> DataFrame | None:
-        last = self.last_batch()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={last}")
+    def _pick(self, rows: DataFrame) -> DataFrame:
+        if self.keep == "first":
+            return pick_per_key(rows, self.keys, self.order + [_BATCH])
+        return pick_per_key(rows, self.keys, [_BATCH], latest=True)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.last_batch()
-        if last is not None and batch_id <= last:
+        """Write batch ``batch_id`` (its rows reduced to one per key) unless it is already committed."""
+        target = f"{self._batches}/batch={batch_id}"
+        if committed(self.spark, target):
             return
-        incoming = batch.withColumn(_VERSION, F.lit(batch_id).cast("long"))
-        base = self.current()
-        if base is not None:
-            incoming = base.unionByName(incoming, allowMissingColumns=False)
-        if self.keep == "first":
-            merged = pick_per_key(incoming, self.keys, self.order + [_VERSION])
-        else:
-            merged = pick_per_key(incoming, self.keys, [_VERSION], latest=True)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(self._log)
+        rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        self._pick(rows).write.mode("overwrite").parquet(target)
+
+    def _folded_upto(self) -> int | None:
+        if not path_exists(self.spark, self._base):
+            return None
+        return self.spark.read.parquet(self._base).agg(F.max("upto")).first()[0]
+
+    def _all_rows(self) -> DataFrame | None:
+        upto = self._folded_upto()
+        parts = []
+        if upto is not None:
+            parts.append(self.spark.read.parquet(self._base).where(F.col("upto") == upto).drop("upto"))
+        if path_exists(self.spark, self._batches):
+            batches = self.spark.read.parquet(self._batches)
+            if upto is not None:
+                batches = batches.where(F.col("batch") > upto)  # partition pruning skips folded batches
+            parts.append(batches.drop("batch"))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows
+
+    def current(self) -> DataFrame | None:
+        """The table with its internal batch column, or None before the first batch."""
+        rows = self._all_rows()
+        return None if rows is None else self._pick(rows)
 
     def read(self) -> DataFrame | None:
         cur = self.current()
-        return None if cur is None else cur.drop(_VERSION)
+        return None if cur is None else cur.drop(_BATCH)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """The current rows of the given keys only: rows are filtered by a semi join before
+        the per-key pick, so only those keys are shuffled and combined."""
+        rows = self._all_rows()
+        if rows is None:
+            return None
+        return self._pick(rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")).drop(_BATCH)
+
+    def compact(self) -> None:
+        """Fold every batch written so far into a new base version ``base/upto=<last batch>``.
+
+        Readers use the newest base and only the batches after it, so reads stay
+        proportional to the table rather than to its history. Older bases and batches are
+        left in place (removing them is a storage housekeeping step).
+        """
+        cur = self.current()
+        if cur is None:
+            return
+        last = self.spark.read.parquet(self._batches).agg(F.max("batch")).first()[0]
+        cur.write.mode("overwrite").parquet(f"{self._base}/upto={last}")
 
 
 class BatchPartitions:
-    """Rows appended per batch, idempotently: batch ``n`` always rewrites ``<path>/batch=n``."""
+    """Rows appended per batch, idempotently: batch ``n`` lands in ``<path>/batch=n`` once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        target = f"{self.path}/batch={batch_id}"
+        if not committed(self.spark, target):
+            batch.write.mode("overwrite").parquet(target)
 
     def read(self, schema) -> DataFrame:
         if not path_exists(self.spark, self.path):

@@ -212,11 +212,10 @@ def run_crm_match(spark: SparkSession, events: DataFrame, invoices: DataFrame, p
 
     def update(batch: DataFrame, batch_id: int) -> None:
         first(batch, batch_id)
-        touched = batch.where(F.col("af_order_id").isNotNull()).select("af_order_id").distinct()
-        current = first.keyed.read()
-        if current is not None:
-            changed = current.join(touched, "af_order_id", "left_semi")
-            matched.upsert(outcome(changed), batch_id)
+        touched = batch.where(F.col("af_order_id").isNotNull()).select("af_order_id")
+        changed = first.keyed.read_keys(touched)
+        if changed is not None:
+            matched.upsert(outcome(changed.select(*flagged.columns)), batch_id)
         loose.write(outcome(batch.where(F.col("af_order_id").isNull())), batch_id)
 
     _run(flagged.writeStream.foreachBatch(update), paths.checkpoint)
