@@ -2,7 +2,7 @@
 
 Every business constant the audit uses lives here, so a different campaign (another
 country, cutoff or time-zone window) is a new ``AuditConfig`` rather than a code change.
-Output column names and label values are the audit's data contract and stay as they are.
+Output column names and label values are the audit's published output format and stay as they are.
 """
 
 from __future__ import annotations

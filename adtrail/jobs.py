@@ -414,3 +414,9 @@ DISPLAY_PLATFORMS = ("Android", "iOS")
 def platform_kpis_by_metric(spark: SparkSession, source_dir: str) -> DataFrame:
     """The platform comparison transposed: one row per measure, one column per platform."""
     return shaping.transpose_summary(platform_kpis(spark, source_dir), "platform", DISPLAY_PLATFORMS)
+
+
+def install_cohort_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly install cohorts with 7- and 30-day order conversion and valid invoiced orders."""
+    layers = _layers(spark, source_dir)
+    return insights.install_cohort_conversion(layers.install_fact, layers.conversion_fact)

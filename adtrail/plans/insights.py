@@ -349,3 +349,22 @@ WHAT_IF_SETTINGS = (
     AuditConfig(name="window_150_450", tz_window_min=150.0, tz_window_max=450.0),
     AuditConfig(name="window_180_240", tz_window_min=180.0, tz_window_max=240.0),
 )
+
+
+def install_cohort_conversion(install_fact: DataFrame, conversion_fact: DataFrame) -> DataFrame:
+    """Weekly install cohorts (week of the install time, Monday start): installs, installs
+    whose first order came within 7 and within 30 days after the install, and installs with
+    a valid, approved, invoiced order. Orders are reduced to one row per install first."""
+    per_install = conversion_fact.where(F.col("fk_instalacao").isNotNull()).groupBy("fk_instalacao").agg(
+        F.min("event_time").alias("_first"),
+        F.max(F.col("validate_client") == F.lit("OK")).alias("_valid"),
+    )
+    rows = install_fact.join(per_install, F.col("pk_instalacao") == F.col("fk_instalacao"), "left")
+    gap = minutes_between("install_time", "_first")
+    week, month = (gap >= 0) & (gap <= 7 * 1440), (gap >= 0) & (gap <= 30 * 1440)
+    return rows.groupBy(F.to_date(F.date_trunc("week", "install_time")).alias("semana")).agg(
+        F.count(F.lit(1)).alias("instalacoes"),
+        F.count_if(week).alias("com_pedido_7d"),
+        F.count_if(month).alias("com_pedido_30d"),
+        F.count_if(F.coalesce(F.col("_valid"), F.lit(False))).alias("com_pedido_valido"),
+    )

@@ -1,0 +1,9 @@
+SELECT CAST(date_trunc('week', i.install_time) AS DATE) AS semana, count(*) AS instalacoes,
+       count_if(g BETWEEN 0 AND 7 * 1440) AS com_pedido_7d,
+       count_if(g BETWEEN 0 AND 30 * 1440) AS com_pedido_30d,
+       count_if(coalesce(o.valid, false)) AS com_pedido_valido
+FROM ft_instalacao i
+LEFT JOIN (SELECT fk_instalacao, min(event_time) AS first_time, bool_or(validate_client = 'OK') AS valid
+           FROM ft_conversao WHERE fk_instalacao IS NOT NULL GROUP BY 1) o ON o.fk_instalacao = i.pk_instalacao,
+LATERAL (SELECT (epoch_us(o.first_time) - epoch_us(i.install_time)) / 60000000.0 AS g)
+GROUP BY 1
