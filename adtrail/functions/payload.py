@@ -47,9 +47,13 @@ def payload_field(parsed, key: str) -> Column:
     return col_(parsed).getField(key)
 
 
+# Outer white space ignored around a payload: space, tab, line feed, carriage return.
+WHITE_SPACE = " \t\n\r"
+
+
 def is_json_object_text(payload, parsed) -> Column:
-    """True when the payload text, trimmed, is one complete JSON object."""
-    text = F.trim(col_(payload))
+    """True when the payload text, without outer white space, is one complete JSON object."""
+    text = F.btrim(col_(payload), F.lit(WHITE_SPACE))
     return (
         text.startswith("{")
         & text.endswith("}")

@@ -149,6 +149,29 @@ def test_quality_checks(layers):
     assert hist == {180: 10, 179: 2, None: 2, 421: 1}
 
 
+def test_payload_quarantine(spark):
+    # Made-up payloads: whitespace around an object is fine; empty, blank, cut-off text,
+    # a top-level array and an unreadable local time are set aside.
+    from adtrail.plans.silver import split_events
+
+    base = list(_event(1, "u1"))
+    idx = [f.name for f in EVENT_SCHEMA.fields].index("event_value")
+    payloads = ['\n\t{"af_order_id": "ABR1"} \r\n', "", "   ", '{"af_order_id": "AB', "[1, 2]",
+                '{"time::local": "not a time"}', '{"time::local": "2026-03-02T09:00:00.5-03:00"}', None]
+    rows = []
+    for p in payloads:
+        r = list(base)
+        r[idx] = p
+        rows.append(tuple(r))
+    parts = split_events(spark.createDataFrame(rows, EVENT_SCHEMA))
+    kept = parts.events.select("event_value", "af_order_id", "time_local").collect()
+    reasons = sorted((r.event_value, r.reason) for r in parts.quarantine.collect())
+    assert sorted(r.event_value or "" for r in kept) == sorted(["", payloads[0], payloads[6]])
+    assert reasons == sorted([("", "payload"), ("   ", "payload"), ('{"af_order_id": "AB', "payload"),
+                              ("[1, 2]", "payload"), ('{"time::local": "not a time"}', "local_time")])
+    assert {r.time_local for r in kept if r.time_local} == {T(2026, 3, 2, 9, 0, 0, 500000)}
+
+
 def test_install_report_reasons(layers):
     report = layers.install_report
     e11 = report.where("af_order_id = 'ABR11'").first()
