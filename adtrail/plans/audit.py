@@ -2,15 +2,17 @@
 
 ``AuditLayers`` wires the silver, gold and report builders together in dependency
 order. Each attribute is a DataFrame plan created on first use; nothing runs until a
-result is written or collected. The event numbering persists the range-partitioned
-events once, and the gold facts and both reports read that relation. With a
-``LayerStore`` the layers named in ``materialize`` are written and read back.
+result is written or collected. The flagged and the numbered events are cached
+(MEMORY_AND_DISK) because the numbering, the gold facts and most reports read them several
+times; no result depends on those caches, and ``cache=False`` turns them off. With a
+``LayerStore`` the layers named in ``materialize`` are written and read back instead.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
@@ -38,12 +40,13 @@ TABLES = {
 
 class AuditLayers:
     def __init__(self, spark: SparkSession, exports: Exports, cfg: AuditConfig = DEFAULT_CONFIG,
-                 store: LayerStore | None = None, materialize: tuple[str, ...] = ()):
+                 store: LayerStore | None = None, materialize: tuple[str, ...] = (), cache: bool = True):
         self.spark = spark
         self.exports = exports
         self.cfg = cfg
         self.store = store
         self.materialize = set(materialize)
+        self.cache = cache
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, **kw) -> "AuditLayers":
@@ -55,6 +58,12 @@ class AuditLayers:
             return self.store.replace(df, layer, table)
         return df
 
+    def _cached(self, name: str, df: DataFrame) -> DataFrame:
+        """Cache a layer read many times, unless it is written to the store (then the
+        stored table is read back instead) or caching is switched off."""
+        stored = self.store is not None and name in self.materialize
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.cache and not stored else df
+
     @cached_property
     def silver_installs(self) -> DataFrame:
         return self._keep("silver_installs", silver.clean_installs(self.exports.installs))
@@ -78,11 +87,13 @@ class AuditLayers:
 
     @cached_property
     def event_rules(self) -> DataFrame:
-        return self._keep("event_rules", apply_rules(self.event_json, self.cfg))
+        # Read by the numbering (several passes) and by most reports: parse each payload
+        # once per session. Results never depend on this cache.
+        return self._keep("event_rules", self._cached("event_rules", apply_rules(self.event_json, self.cfg)))
 
     @cached_property
     def order_events(self) -> DataFrame:
-        return self._keep("order_events", silver.order_events(self.event_rules, self.cfg))
+        return self._keep("order_events", self._cached("order_events", silver.order_events(self.event_rules, self.cfg)))
 
     @cached_property
     def first_events(self) -> DataFrame:
