@@ -19,10 +19,12 @@ def test_core_jobs_run_no_python(spark, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_event_numbering_is_range_partitioned(spark):
-    plan = _plan(jobs.silver_order_events(spark, sf_dir("sf0.001")))
-    plan += jobs._layers(spark, sf_dir("sf0.001")).order_events._jdf.queryExecution().toString()
-    assert "rangepartitioning" in plan.lower()
+def test_event_numbering_is_split_into_buckets(spark):
+    df = jobs._layers(spark, sf_dir("sf0.001")).order_events
+    df.count()
+    plan = df._jdf.queryExecution().toString().lower()
+    assert "hashpartitioning(_seq_bucket" in plan
+    assert "broadcast" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
