@@ -67,3 +67,9 @@ def test_approval_model_holds_out_a_fifth_and_ranks_well(spark):
         scored.withColumn("_y", F.col("label").cast("double")))
     assert auc >= 0.85, auc
     assert scored.where((F.col("probabilidade") < 0) | (F.col("probabilidade") > 1)).count() == 0
+
+
+def test_model_scores_after_bronze_load_in_same_session(spark):
+    folder = sf_dir("sf0.001")
+    jobs.bronze_load_audit(spark, folder).collect()
+    assert jobs.order_approval_model(spark, folder).count() > 0
