@@ -98,3 +98,13 @@ def test_bursts_stream_equals_batch(spark, arrivals):
     expected = hourly_order_bursts(jobs.silver_order_events(spark, sf_dir("sf0.01")), threshold=3).collect()
     assert len(expected) > 0
     assert not diff_rows(got, expected)
+
+
+def test_crm_match_stream_equals_batch(spark, arrivals):
+    invoices = jobs._layers(spark, sf_dir("sf0.01")).silver_invoices
+    got = _run_in_two_phases(spark, arrivals["order_events"], "order_events",
+                             lambda s, p: streaming.run_crm_match(spark, s, invoices, p))
+    report = jobs._layers(spark, sf_dir("sf0.01")).conversion_report
+    expected = report.select("af_order_id", "faturada", "status_faturamento", "validate_client",
+                             "categoria_conversao").collect()
+    assert not diff_rows(got, expected)
