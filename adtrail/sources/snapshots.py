@@ -33,7 +33,7 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 class KeyedStore:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (),
-                 keep: str = "first"):
+                 keep: str = "first", compact_every: int | None = None):
         if keep not in ("first", "latest"):
             raise ValueError("keep must be 'first' or 'latest'")
         if keep == "first" and not order:
@@ -43,6 +43,7 @@ class KeyedStore:
         self.keys = list(keys)
         self.order = list(order)
         self.keep = keep
+        self.compact_every = compact_every
 
     @property
     def _batches(self) -> str:
@@ -64,6 +65,8 @@ class KeyedStore:
             return
         rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
         self._pick(rows).write.mode("overwrite").parquet(target)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def _folded_upto(self) -> int | None:
         if not path_exists(self.spark, self._base):

@@ -25,6 +25,8 @@ from adtrail.session import path_exists
 from adtrail.sources.snapshots import BatchPartitions, KeyedStore
 
 LATENESS = "10 days"
+# Micro-batches between compactions of the keyed sinks.
+COMPACT_EVERY = 16
 
 
 def stream_export(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def run_install_dedup(spark: SparkSession, installs: DataFrame, paths: StreamPat
     not depend on arrival order."""
     keys = ["user_id", "install_time"]
     rest = [c for c in installs.columns if c not in keys]
-    store = KeyedStore(spark, paths.sink + "/raw_first", keys, rest, keep="first")
+    store = KeyedStore(spark, paths.sink + "/raw_first", keys, rest, keep="first", compact_every=COMPACT_EVERY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
@@ -113,7 +115,8 @@ class FirstEventSink:
     def __init__(self, spark: SparkSession, paths: StreamPaths, schema):
         self.spark = spark
         self.schema = schema
-        self.keyed = KeyedStore(spark, paths.sink + "/by_order", ["af_order_id"], FIRST_EVENT_ORDER, keep="first")
+        self.keyed = KeyedStore(spark, paths.sink + "/by_order", ["af_order_id"], FIRST_EVENT_ORDER, keep="first",
+                                compact_every=COMPACT_EVERY)
         self.loose = BatchPartitions(spark, paths.sink + "/without_order")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -155,7 +158,7 @@ def run_daily_order_kpis(spark: SparkSession, events: DataFrame, paths: StreamPa
     it in the same batch, so it always reflects every event seen so far."""
     flagged = apply_rules(silver.flatten_payload(_parsed(events).where(F.col("_reason").isNull())), cfg)
     first = FirstEventSink(spark, paths.sub("first_events"), flagged.schema)
-    days = KeyedStore(spark, paths.sink + "/days", ["data"], keep="latest")
+    days = KeyedStore(spark, paths.sink + "/days", ["data"], keep="latest", compact_every=COMPACT_EVERY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         first(batch, batch_id)
@@ -178,7 +181,8 @@ def run_order_bursts(spark: SparkSession, events: DataFrame, paths: StreamPaths,
         .agg(F.count(F.lit(1)).alias("eventos"))
         .select("user_id", F.col("_w.start").cast("timestamp_ntz").alias("hora"), "af_order_id", "eventos")
     )
-    store = KeyedStore(spark, paths.sink + "/counts", ["user_id", "hora", "af_order_id"], keep="latest")
+    store = KeyedStore(spark, paths.sink + "/counts", ["user_id", "hora", "af_order_id"], keep="latest",
+                       compact_every=COMPACT_EVERY)
     _run(counted.writeStream.outputMode("update").foreachBatch(lambda b, i: store.upsert(b, i)), paths.checkpoint)
     counts = store.read()
     if counts is None:
@@ -199,7 +203,7 @@ def run_crm_match(spark: SparkSession, events: DataFrame, invoices: DataFrame, p
     flagged = apply_rules(silver.flatten_payload(_parsed(events).where(F.col("_reason").isNull())), cfg)
     first = FirstEventSink(spark, paths.sub("first_events"), flagged.schema)
     cols = ["af_order_id", "faturada", "status_faturamento", "validate_client", "categoria_conversao"]
-    matched = KeyedStore(spark, paths.sink + "/matched", ["af_order_id"], keep="latest")
+    matched = KeyedStore(spark, paths.sink + "/matched", ["af_order_id"], keep="latest", compact_every=COMPACT_EVERY)
     loose = BatchPartitions(spark, paths.sink + "/matched_without_order")
 
     def outcome(rows: DataFrame) -> DataFrame:

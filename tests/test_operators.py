@@ -111,3 +111,34 @@ def test_sessionize_matches_sequential_scan(spark):
             expected[i] = session
             prev = ts
     assert got == expected
+
+
+@pytest.mark.parametrize("keep", ["first", "latest"])
+def test_keyed_store_matches_direct_pick_with_compaction(spark, keep):
+    import tempfile
+
+    from adtrail.operators.dedup import pick_per_key
+    from adtrail.sources.snapshots import KeyedStore
+
+    rnd = random.Random(11)
+    batches = [[(rnd.choice("abcdefg"), rnd.randint(0, 50), f"v{b}-{i}") for i in range(30)] for b in range(7)]
+    schema = "k string, o int, v string"
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"), ["k"], ["o", "v"] if keep == "first" else (),
+                       keep=keep, compact_every=2)
+    for b, rows in enumerate(batches):
+        store.upsert(spark.createDataFrame(rows, schema), b)
+        store.upsert(spark.createDataFrame(rows, schema), b)  # a replay changes nothing
+    got = sorted(tuple(r) for r in store.read().collect())
+    if keep == "first":
+        every = spark.createDataFrame([r for rows in batches for r in rows], schema)
+        expected = sorted(tuple(r) for r in pick_per_key(every, ["k"], ["o", "v"]).collect())
+    else:
+        last = {}
+        for rows in batches:
+            batch_pick = {}
+            for r in rows:  # within a batch the greatest (o, v) survives, as the store picks it
+                if r[0] not in batch_pick or (r[1], r[2]) > (batch_pick[r[0]][1], batch_pick[r[0]][2]):
+                    batch_pick[r[0]] = r
+            last.update(batch_pick)
+        expected = sorted(last.values())
+    assert got == expected
