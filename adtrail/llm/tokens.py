@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEPT_PIECES = 700_000  # pre-tokens whose ids a worker process remembers
+KEPT_PIECES = 250_000  # pre-tokens whose ids a worker process remembers
 KEPT_LENGTH = 64  # longest pre-token remembered, in characters
 ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 MIXER = 0x9E3779B97F4A7C15

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.calibration import calibrate
 
 WORD = re.compile(r"[^\W_]+")
-KEPT_WORDS = 500_000  # words whose contribution a task remembers
+KEPT_WORDS = 300_000  # words whose contribution a task remembers
 
 
 @dataclass(frozen=True)

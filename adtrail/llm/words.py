@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -21,9 +20,4 @@ def lower_ascii(text: Column) -> Column:
 def ascii_words(text: Column) -> Column:
     """Runs of digits, letters a to z and characters beyond ASCII, of lower-cased text.
     Null texts have none."""
-    return F.filter(F.split(lower_ascii(F.coalesce(text, F.lit(""))), NO_WORD), lambda w: w != "")
-
-
-def count_ascii_words(text: Column) -> Column:
-    """How many ``ascii_words`` a text has."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_OF_ANY_CASE)).cast("long")
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), NO_WORD), "")
