@@ -9,16 +9,19 @@ Each takes (spark, folder) and returns a DataFrame over the whole table. The fol
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import decontamination, language, lines, quality, simhash, tokens, toxicity
+from adtrail.llm import chat, decontamination, language, licenses, lines, quality, simhash, tokens, toxicity, vectors
 from adtrail.llm.samples import class_sample, fold, read_table
 
 SAMPLE_PER_CLASS = 2000  # labelled texts of each class that a classifier is fitted on
 LIKELY = 0.3  # score from which a document counts as toxic, or as good
 SHINGLE, DISTANCE = 4, 4  # words of a SimHash shingle, bits in which near-copies may differ
+CONTAMINATED = 20  # a document is contaminated if one word in this many is a benchmark's
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -84,10 +87,6 @@ def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop_repeated_lines(docs, "doc_id", "text").select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
-
-CONTAMINATED = 20  # a document is contaminated if one word in this many is a benchmark's
-
-
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in each document, and whether they make up a twentieth of it."""
     docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
@@ -99,3 +98,45 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (CONTAMINATED * F.col("n_hit") >= F.col("n_words"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices in each document. The score is 1 with a notice, that is
+    wording that licenses the text, a half with a mere name, and 0 without either."""
+    found = read_table(spark, folder, "documents").select("doc_id", licenses.find_licenses(F.col("text")).alias("_found"))
+    found = found.select("doc_id", "_found.*")
+    names = F.filter("places", lambda p: p["label"].isin(*licenses.NAMES))
+    found = found.withColumn("_names", names)
+    labels = [F.array_join(F.array_sort(F.array_distinct(F.col(c)["label"])), ",") for c in ("_names", "places")]
+    return found.select(
+        "doc_id", "n_words", F.size("_names").cast("long").alias("n_base"),
+        F.array_min(F.col("_names")["start"]).alias("first_word"), F.array_max(F.col("_names")["start"]).alias("last_word"),
+        labels[0].alias("base_labels"), labels[1].alias("labels"),
+        F.when(F.size("places") > F.size("_names"), 1.0).when(F.size("_names") > 0, 0.5).otherwise(0.0).alias("score"))
+
+
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of each embedding with others at a cosine of 0.9 or more, and its group."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", 0.9)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Each conversation of (conv_id, turn, role, text) rows formatted as training text, and
+    digests of what reading that text gives back: all turns, and what the loss mask covers."""
+    @F.arrow_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    def read_back(formatted: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, learnt in zip(formatted, spans, strict=True):
+            data = text.as_py().encode("utf-8")
+            turns = chat.read_turns(data)
+            said = b"".join(chat.unescape(data[s["start"]:s["start"] + s["length"]]) for s in learnt.as_py())
+            rows.append({"n_turns": len(turns),
+                         "turns_sha256": sha256(b"".join(b"%s\n%s\n" % turn for turn in turns)).hexdigest(),
+                         "loss_chars": len(said.decode("utf-8")), "loss_sha256": sha256(said).hexdigest()})
+        return pa.array(rows, pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                                         ("loss_chars", pa.int64()), ("loss_sha256", pa.string())]))
+
+    formatted = chat.format_conversations(conversations, "conv_id", "turn", "role", "text")
+    return formatted.select("conv_id", read_back("formatted", "loss_spans").alias("_read"),
+                            F.char_length("formatted").cast("long").alias("formatted_chars")).select(
+        "conv_id", "_read.*", "formatted_chars")
