@@ -146,9 +146,10 @@ def _close_pairs(intervals: DataFrame, total: int, epsilon: float) -> DataFrame:
         levels.append(_parents(levels[-1]))
     pairs = levels[-1].select(F.col("place").alias("a"), F.col("place").alias("b"))
     for level in reversed(levels[:-1]):
-        below = F.sequence(F.lit(0), F.lit(FAN - 1))
-        pairs = pairs.select((F.col("a") * FAN + F.explode(below)).alias("a"), "b")
-        pairs = pairs.select("a", (F.col("b") * FAN + F.explode(below)).alias("b")).where("a <= b")
+        for side, other in (("a", "b"), ("b", "a")):
+            below = F.sequence(F.col(side) * FAN, F.col(side) * FAN + FAN - 1)
+            pairs = pairs.select(F.explode(below).alias(side), other)
+        pairs = pairs.where("a <= b")
         first = level.select(F.col("place").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "low", "high")])
         second = level.select(F.col("place").alias("b"), *[F.col(c).alias(f"b_{c}") for c in ("size", "low", "high")])
         gaps = F.transform(F.arrays_zip("a_low", "a_high", "b_low", "b_high"), lambda x: F.greatest(
