@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+MOST_BYTES = 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python at most 8 MB of rows at a time, unless the session says less.
+
+    Texts take several times their size while a worker handles them, and the default of 64 MB
+    can fill an executor's memory when documents are long.
+    """
+    if int(re.match(r"\d*", spark.conf.get(BATCH_BYTES))[0] or 0) > MOST_BYTES:
+        spark.conf.set(BATCH_BYTES, str(MOST_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables; batches for Python are limited from then on."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEPT_PIECES = 250_000  # pre-tokens whose ids a worker process remembers
+KEPT_PIECES = 600_000  # pre-tokens whose ids a worker process remembers
 KEPT_LENGTH = 64  # longest pre-token remembered, in characters
 ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 MIXER = 0x9E3779B97F4A7C15
@@ -124,7 +124,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     rank_of = ranks.get
     after = list(range(1, size + 1))  # where the part that starts at each byte ends
     before = list(range(-1, size - 1))
-    pairs = [rank_of(piece[i:i + 2], -1) for i in range(size - 1)]  # of a part and its neighbour
+    pairs = [rank_of(piece[i:i + 2], -1) for i in range(size - 1)]  # ranks of neighbouring parts
     pairs.append(-1)
     heap = [rank * size + i for i, rank in enumerate(pairs) if rank >= 0]
     heapify(heap)
