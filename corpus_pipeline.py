@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm import decontamination, jobs, language, lines, simhash, tokens
-from adtrail.llm.samples import read_table
+from adtrail.llm.samples import limit_batches, read_table
 from adtrail.session import checkpoint_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a language: those without any letter go. A missing ``lang`` is filled in."""
+    limit_batches(spark)
     model = jobs.language_model(docs)
     found = docs.withColumn("_found", language.identify_language(F.col("text"), model)["lang_pred"])
     return found.where(F.col("_found") != language.UNKNOWN).withColumn(
@@ -43,6 +44,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the least id, of each group of near-copies."""
+    limit_batches(spark)
     prints = docs.select("doc_id", simhash.simhash(F.col("text"), jobs.SHINGLE).alias("print"))
     groups = simhash.near_copies(prints, "doc_id", "print", jobs.DISTANCE)
     return _without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
@@ -56,6 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their packed token ids, and the text as the ids give it back."""
+    limit_batches(spark)
     tokenizer = tokens.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
     encoded = docs.withColumn("token_ids", tokens.encode_text(F.col("text"), tokenizer))
     return encoded.withColumns({
