@@ -59,6 +59,8 @@ def is_json_object_text(payload, parsed) -> Column:
         & text.endswith("}")
         & col_(parsed).isNotNull()
         & col_(parsed).getField(_CORRUPT).isNull()
+        # The parser stops at the object's end; as a list, text after it makes a second item or an error.
+        & (F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) == 1)
     )
 
 

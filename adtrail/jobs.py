@@ -17,7 +17,7 @@ from adtrail.plans import insights, models, quality, refresh, reports
 from adtrail.operators import shaping
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
-from adtrail.session import stream_checkpoint_root, warehouse_dir
+from adtrail.session import warehouse_dir
 from adtrail.sources.layers import LayerStore
 from adtrail.streaming import jobs as streaming
 
@@ -322,12 +322,15 @@ def event_previews(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- streaming
 
 def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> streaming.StreamPaths:
-    """Sink and checkpoint folders of a streaming job, distinct per source folder."""
+    """Sink and checkpoint folders of a streaming job, distinct per source folder.
+
+    Both lie in the warehouse at paths that stay the same from session to session: a
+    checkpoint that a new session couldn't find would start the stream anew beside a sink
+    that already holds its batches.
+    """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return streaming.StreamPaths(
-        sink=f"{warehouse_dir(spark)}/streams/{name}/{tag}",
-        checkpoint=f"{stream_checkpoint_root(spark)}/{name}/{tag}",
-    )
+    folder = f"{warehouse_dir(spark)}/streams/{name}/{tag}"
+    return streaming.StreamPaths(sink=f"{folder}/sink", checkpoint=f"{folder}/checkpoint")
 
 
 def stream_event_rules(spark: SparkSession, source_dir: str) -> DataFrame:

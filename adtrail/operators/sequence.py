@@ -1,103 +1,58 @@
 """Numbering rows: a gap-free global id, and an occurrence number within a key.
 
-A global ``ROW_NUMBER() OVER (ORDER BY ...)`` runs in a single task in Spark. Instead the
-rows are split into buckets that are consecutive ranges of the leading order column,
-with bounds at its approximate quantiles (so hot time spans are split across buckets),
-numbered inside each bucket, and shifted by the row count of all earlier buckets. The
-bounds are computed once and used as literals, and a row's bucket depends only on its own
-value, so the bucket counts and the numbers always agree, even when tasks are rerun or
-cached data is lost. The per-bucket counts have one row per bucket and are broadcast.
+A global ``ROW_NUMBER() OVER (ORDER BY ...)`` runs in a single task in Spark. Instead rows are
+numbered within each minute of the leading time column, and the number of rows in earlier
+minutes is added. That number comes from small tables: rows for each minute, added up within its
+day, and rows for each day. A row's minute depends only on its own value, so numbers are the
+same however often tasks are rerun.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_KEY = "_seq_key"
-_BUCKET = "_seq_bucket"
-_EPOCH = "1970-01-01 00:00:00"
+_MINUTE, _DAY = "_seq_minute", "_seq_day"
+_LAST = 10**15  # the minute of rows without a time, after all others
+_MINUTES_A_DAY = 1440
 
 
 def _asc_nulls_last(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def _as_number(df: DataFrame, col: str) -> Column:
-    """The column as a double that preserves its order (timestamps as epoch microseconds)."""
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        epoch = F.lit(_EPOCH).cast(dtype)
-        return F.timestamp_diff("MICROSECOND", epoch, F.col(col)).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.datediff(F.col(col), F.lit("1970-01-01").cast("date")).cast("double")
-    return F.col(col).cast("double")
-
-
-def range_bounds(df: DataFrame, col: str, buckets: int, accuracy: int = 10000) -> list[float]:
-    """Approximate quantiles of ``col`` splitting it into ``buckets`` ranges (at most
-    ``buckets - 1`` values reach the driver)."""
-    if buckets <= 1:
-        return []
-    fractions = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(_as_number(df, col), fractions, accuracy).alias("q")).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(v for v in values if v is not None))
-
-
-# Up to this many bounds the bucket is a native balanced CASE tree (comparable plans,
-# whole-stage code generation); beyond it, Spark ML's binary-search bucketizer.
-NATIVE_BOUNDS_LIMIT = 255
-
-
-def _bucket_of(key: Column, bounds: list[float], lo: int = 0) -> Column:
-    """Index of the range of ``bounds`` holding ``key`` (bucket i holds bounds[i-1] <= key < bounds[i])."""
-    if not bounds:
-        return F.lit(lo)
-    mid = len(bounds) // 2
-    return F.when(key < F.lit(bounds[mid]), _bucket_of(key, bounds[:mid], lo)).otherwise(
-        _bucket_of(key, bounds[mid + 1:], lo + mid + 1)
-    )
-
-
-def _with_bucket(df: DataFrame, key: Column, bounds: list[float]) -> DataFrame:
-    """Add the bucket index; a NULL key goes to the extra last bucket (after every other row)."""
-    if len(bounds) <= NATIVE_BOUNDS_LIMIT:
-        return df.withColumn(_BUCKET, F.when(key.isNull(), F.lit(len(bounds) + 1)).otherwise(_bucket_of(key, bounds)))
-    keyed = df.withColumn(_KEY, F.coalesce(key, F.lit(float("nan"))))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    return Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep").transform(keyed)
-
-
-def global_sequence(
-    df: DataFrame,
-    order: Sequence[str],
-    tiebreak: Sequence[str] = (),
-    *,
-    id_col: str = "event_id",
-    num_buckets: int | None = None,
-) -> DataFrame:
-    """Prepend ``id_col`` numbering all rows 1..n in ascending ``order`` (NULLs last).
+def _minute(df: DataFrame, col: str) -> Column:
+    """Whole minutes since 1970 of a timestamp column."""
+    epoch = F.lit("1970-01-01 00:00:00").cast(df.schema[col].dataType)
+    minutes = F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col(col)) / 60_000_000)
+    return F.coalesce(minutes, F.lit(_LAST)).cast(T.LongType())
+
+
+def global_sequence(df: DataFrame, order: Sequence[str], tiebreak: Sequence[str] = (), *,
+                    id_col: str = "event_id") -> DataFrame:
+    """Prepend ``id_col`` numbering all rows 1..n in ascending ``order`` (NULLs last), whose
+    first column is a timestamp.
 
     ``tiebreak`` columns order rows tied on ``order`` so the numbering is reproducible;
     rows tied on everything are interchangeable copies.
     """
-    spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lead = order[0]
-    bucketed = _with_bucket(df, _as_number(df, lead), range_bounds(df, lead, n))
-    within = Window.partitionBy(_BUCKET).orderBy(*_asc_nulls_last(list(order) + list(tiebreak)))
-    local = bucketed.withColumn("_seq_local", F.row_number().over(within))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), _BUCKET).withColumn(
-        id_col, (F.col("_offset") + F.col("_seq_local")).cast("long")
-    )
+    timed = df.withColumn(_MINUTE, _minute(df, order[0]))
+    within = Window.partitionBy(_MINUTE).orderBy(*_asc_nulls_last([*order, *tiebreak]))
+    local = timed.withColumn("_local", F.row_number().over(within))
+
+    minutes = timed.groupBy(_MINUTE).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        _DAY, F.floor(F.col(_MINUTE) / _MINUTES_A_DAY))
+    days = minutes.groupBy(_DAY).agg(F.sum("_rows").alias("_rows"))
+    before = (Window.unboundedPreceding, -1)
+    in_day = minutes.withColumn("_in_day", F.sum("_rows").over(Window.partitionBy(_DAY).orderBy(_MINUTE).rowsBetween(*before)))
+    # One row for each day: few enough for one task.
+    earlier = days.select(_DAY, F.sum("_rows").over(Window.orderBy(_DAY).rowsBetween(*before)).alias("_earlier"))
+    offsets = in_day.join(earlier, _DAY).select(
+        _MINUTE, (F.coalesce("_in_day", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("_offset"))
+    numbered = local.join(offsets, _MINUTE).withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("long"))
     return numbered.select(id_col, *df.columns)
 
 

@@ -1,23 +1,22 @@
 """The audit's layers over one set of exports, built lazily and at most once.
 
 ``AuditLayers`` wires the silver, gold and report builders together in dependency
-order. Each attribute is a DataFrame plan created on first use; nothing runs until a
-result is written or collected. The flagged and the numbered events are cached
-(MEMORY_AND_DISK) because the numbering, the gold facts and most reports read them several
-times; no result depends on those caches, and ``cache=False`` turns them off. With a
-``LayerStore`` the layers named in ``materialize`` are written and read back instead.
+order. Each attribute is built on first use. The flagged and the numbered events, which the
+gold facts and most reports read several times, are written once for each run and read
+back. With a ``LayerStore`` the layers named in ``materialize`` are written to it and read
+back; ``from_store`` takes all layers from tables that an earlier refresh has written.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
 from adtrail.plans import gold, reports, silver
 from adtrail.plans.rules import apply_rules
+from adtrail.session import written_table
 from adtrail.sources.exports import Exports, read_exports
 from adtrail.sources.layers import LayerStore
 
@@ -40,29 +39,35 @@ TABLES = {
 
 class AuditLayers:
     def __init__(self, spark: SparkSession, exports: Exports, cfg: AuditConfig = DEFAULT_CONFIG,
-                 store: LayerStore | None = None, materialize: tuple[str, ...] = (), cache: bool = True):
+                 store: LayerStore | None = None, materialize: tuple[str, ...] = ()):
         self.spark = spark
         self.exports = exports
         self.cfg = cfg
         self.store = store
         self.materialize = set(materialize)
-        self.cache = cache
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, **kw) -> "AuditLayers":
         return cls(spark, read_exports(spark, source_dir), cfg, **kw)
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store: LayerStore, cfg: AuditConfig = DEFAULT_CONFIG) -> "AuditLayers":
+        """Layers as the last refresh stored them, without reading any export."""
+        layers = cls(spark, None, cfg, store)
+        layers.__dict__.update({name: store.read(*table) for name, table in TABLES.items()})
+        return layers
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.store is not None and name in self.materialize:
             layer, table = TABLES[name]
             return self.store.replace(df, layer, table)
         return df
 
-    def _cached(self, name: str, df: DataFrame) -> DataFrame:
-        """Cache a layer read many times, unless it is written to the store (then the
-        stored table is read back instead) or caching is switched off."""
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a layer that many steps read once: to the store if it belongs there, else to
+        a table of this run."""
         stored = self.store is not None and name in self.materialize
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.cache and not stored else df
+        return self._keep(name, df) if stored else written_table(df)
 
     @cached_property
     def silver_installs(self) -> DataFrame:
@@ -74,8 +79,7 @@ class AuditLayers:
 
     @cached_property
     def _flattened(self) -> silver.FlattenedEvents:
-        both = self.store is not None and "event_quarantine" in self.materialize
-        return silver.split_events(self.exports.events, parse_once=both)
+        return silver.split_events(self.exports.events)
 
     @cached_property
     def event_json(self) -> DataFrame:
@@ -87,13 +91,11 @@ class AuditLayers:
 
     @cached_property
     def event_rules(self) -> DataFrame:
-        # Read by the numbering (several passes) and by most reports: parse each payload
-        # once per session. Results never depend on this cache.
-        return self._keep("event_rules", self._cached("event_rules", apply_rules(self.event_json, self.cfg)))
+        return self._shared("event_rules", apply_rules(self.event_json, self.cfg))
 
     @cached_property
     def order_events(self) -> DataFrame:
-        return self._keep("order_events", self._cached("order_events", silver.order_events(self.event_rules, self.cfg)))
+        return self._shared("order_events", silver.order_events(self.event_rules, self.cfg))
 
     @cached_property
     def first_events(self) -> DataFrame:

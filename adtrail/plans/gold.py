@@ -25,30 +25,29 @@ from adtrail.operators.dedup import latest_per_key
 from adtrail.operators.joins import left_join_nullable_key
 from adtrail.plans.rules import attribution_date_flag, conversion_category, order_reasons, rejection_reasons, validate_client
 from adtrail.plans.silver import first_events
+from adtrail.session import written_table
 
 
 class RepeatedInstallError(ValueError):
     """Raised when a device has more than one install row; the gold joins link by device."""
 
 
-def check_single_install(installs: DataFrame, listed: int = 1000) -> None:
-    """Stop with an error naming the devices that have more than one install row.
+SHOWN = 100  # device ids in the message; the table it names has all of them
+
+
+def check_single_install(installs: DataFrame) -> None:
+    """Stop with an error if devices have more than one install row.
 
     Gold links orders to installs by device alone, so a device with n installs would
-    multiply its fact rows. The check is a grouped count; only offending ids reach the
-    driver, and the message lists up to ``listed`` of them with their total.
+    multiply its fact rows. All such devices are written to a table that the error names.
     """
-    repeated = installs.groupBy("user_id").count().where(F.col("count") > 1).select("user_id")
-    found = repeated.limit(listed + 1).collect()
-    if not found:
-        return
-    ids = sorted(str(r["user_id"]) for r in found[:listed])
-    if len(found) > listed:
-        total = repeated.count()
-        head = f"{total} user_id values have more than one install row, the first {listed}"
-    else:
-        head = f"{len(ids)} user_id values have more than one install row"
-    raise RepeatedInstallError(f"{head}: {', '.join(ids)}")
+    repeated = written_table(installs.groupBy("user_id").count().where(F.col("count") > 1))
+    total = repeated.count()
+    if total:
+        ids = [str(r["user_id"]) for r in repeated.orderBy("user_id").limit(SHOWN).collect()]
+        raise RepeatedInstallError(
+            f"{total} user_id values have more than one install row, all listed in {repeated.inputFiles()[0].rpartition('/')[0]}: "
+            + ", ".join(ids) + (", ..." if total > SHOWN else ""))
 
 
 def user_dimension(installs: DataFrame, order_events_df: DataFrame, check: bool = True) -> DataFrame:

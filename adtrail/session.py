@@ -7,6 +7,8 @@ session's warehouse (``spark.sql.warehouse.dir``), both shared storage on a clus
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -58,9 +60,15 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def stream_checkpoint_root(spark: SparkSession) -> str:
-    """Folder under the shared checkpoint folder for streaming query checkpoints."""
-    return checkpoint_dir(spark).rstrip("/") + "/streams"
+def written_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    For results that several later steps read: each call makes a table of its own, so no
+    step sees rows of an earlier run, and column pruning still reaches the scan.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

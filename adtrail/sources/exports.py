@@ -62,18 +62,19 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spread_scan(spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(source_dir, name)))
 
 
+SCAN_PARTITIONS = "adtrail.scan.partitions"
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Deal the rows of an export out over as many partitions as the session setting
+    ``adtrail.scan.partitions`` says; without it, the scan stays as it is.
 
-    An export delivered as one large file with a single row group is read by one task;
-    every row-wise step after it (JSON parsing, rules) would then run in that one task.
-    Large exports arrive as many files and row groups, and are left untouched. The spread
-    is round-robin, which references no column, so column pruning still reaches the scan.
+    An export delivered as one file with a single row group is read by one task, and so is
+    every row-wise step after it. The deal is round-robin, which needs no column, so column
+    pruning still reaches the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 @dataclass(frozen=True)

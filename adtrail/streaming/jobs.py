@@ -152,21 +152,11 @@ def daily_order_kpis(first_events: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG)
 
 def run_daily_order_kpis(spark: SparkSession, events: DataFrame, paths: StreamPaths,
                          cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per-day order KPIs maintained as events arrive, late (earlier) events included.
+    """Per-day order KPIs as events arrive, late (earlier) events included.
 
-    The first-event store is updated per micro-batch and the day table is rewritten from
-    it in the same batch, so it always reflects every event seen so far."""
-    flagged = apply_rules(silver.flatten_payload(_parsed(events).where(F.col("_reason").isNull())), cfg)
-    first = FirstEventSink(spark, paths.sub("first_events"), flagged.schema)
-    days = KeyedStore(spark, paths.sink + "/days", ["data"], keep="latest", compact_every=COMPACT_EVERY)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        first(batch, batch_id)
-        days.upsert(daily_order_kpis(first.read(), cfg), batch_id)
-
-    _run(flagged.writeStream.foreachBatch(update), paths.checkpoint)
-    out = days.read()
-    return out if out is not None else daily_order_kpis(spark.createDataFrame([], flagged.schema), cfg)
+    Each micro-batch updates only the store of first events; days are counted from it when
+    they are read. An order that a late event moves to another day thus leaves its old one."""
+    return daily_order_kpis(run_first_order_events(spark, events, paths, cfg), cfg)
 
 
 def run_order_bursts(spark: SparkSession, events: DataFrame, paths: StreamPaths, threshold: int = 10) -> DataFrame:

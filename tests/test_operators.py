@@ -58,11 +58,10 @@ def test_latest_per_key(spark):
     assert got == {"a": "z", "b": "v"}
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 300])
-def test_global_sequence_matches_sorted_order(spark, buckets):
+def test_global_sequence_matches_sorted_order(spark):
     rows = _rows(500)
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    got = global_sequence(df, ["ts", "k"], ["s", "n"], id_col="id", num_buckets=buckets).collect()
+    got = global_sequence(df, ["ts", "k"], ["s", "n"], id_col="id").collect()
     assert sorted(r.id for r in got) == list(range(1, len(rows) + 1))
     by_id = [(r.ts, r.k, r.s, r.n) for r in sorted(got, key=lambda r: r.id)]
     expected = sorted(rows, key=lambda r: (_sort_key(r[1]), _sort_key(r[0]), _sort_key(r[2]), _sort_key(r[3])))

@@ -3,6 +3,7 @@
 import pytest
 
 from adtrail import jobs
+from adtrail.plans import silver
 from conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -19,12 +20,10 @@ def test_core_jobs_run_no_python(spark, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_event_numbering_is_split_into_buckets(spark):
-    df = jobs._layers(spark, sf_dir("sf0.001")).order_events
-    df.count()
-    plan = df._jdf.queryExecution().toString().lower()
-    assert "hashpartitioning(_seq_bucket" in plan
-    assert "broadcast" in plan
+def test_events_are_numbered_by_minute(spark):
+    events = jobs._layers(spark, sf_dir("sf0.001")).event_rules
+    plan = silver.order_events(events)._jdf.queryExecution().executedPlan().toString().lower()
+    assert "hashpartitioning(_seq_minute" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
