@@ -8,23 +8,36 @@ import numpy as np
 
 
 def calibrate(values: np.ndarray, labels: np.ndarray, sizes: dict[int, int]) -> tuple[float, float]:
-    """Scale and offset that turn values into log odds, for classes as frequent as ``sizes``."""
+    """Scale and offset that turn values into log odds, for classes as frequent as ``sizes``.
+
+    A logistic curve is fitted to slightly softened labels, which keeps it finite where the
+    values tell the classes apart without fault. With one class only, or none, every value
+    gets the base rate.
+    """
     y = np.asarray(labels, float)
     if len(y) == 0 or y.min() == y.max():
-        total = sizes.get(0, 0) + sizes.get(1, 0)
-        rate = (sizes.get(1, 0) + 1) / (total + 2)
+        rate = (sizes.get(1, 0) + 1) / (sizes.get(0, 0) + sizes.get(1, 0) + 2)
         return 0.0, math.log(rate / (1 - rate))
-    weights = np.where(y == 1, sizes[1] / y.sum(), sizes[0] / (len(y) - y.sum()))
+    ones = y.sum()
+    zeros = len(y) - ones
+    weights = np.where(y == 1, sizes[1] / ones, sizes[0] / zeros)
     weights /= weights.sum()
-    spread = values.std() or 1.0
-    x = np.stack([values / spread, np.ones(len(y))])
-    beta = np.array([0.0, math.log(weights[y == 1].sum() / weights[y == 0].sum())])
-    ridge = np.diag([1e-5, 1e-9])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(beta @ x, -30, 30)))
-        gradient = x @ (weights * (p - y)) + ridge @ beta
-        step = np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + ridge + 1e-9 * np.eye(2), gradient)
-        beta -= np.clip(step, -2, 2)
+    target = np.where(y == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    centre, spread = values.mean(), values.std() or 1.0
+    x = np.stack([(values - centre) / spread, np.ones(len(y))])
+
+    def loss(beta: np.ndarray) -> float:
+        logits = beta @ x
+        return float(weights @ (np.logaddexp(0, logits) - target * logits))
+
+    beta = np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(beta @ x, -500, 500)))
+        step = np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + 1e-9 * np.eye(2), x @ (weights * (p - target)))
+        while loss(beta - step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta = beta - step
         if np.abs(step).max() < 1e-8:
             break
-    return float(beta[0] / spread), float(beta[1])
+    scale = beta[0] / spread
+    return float(scale), float(beta[1] - scale * centre)
