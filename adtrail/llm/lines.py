@@ -107,7 +107,10 @@ def drop_repeated_lines(docs: DataFrame, key: str, text: str, params: LineParams
         runs.add(batch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("docs"), F.max("_doc").alias("keeper")))
         upper = lower
 
-    dropped = (lines.join(runs.settled(), KEY).where(F.col("_doc") != F.col("keeper"))
+    # Written first, so that the join has a shuffle of its own, which Spark can split for a line
+    # that very many documents hold.
+    settled = reliable_checkpoint(runs.settled())
+    dropped = (lines.join(settled, KEY).where(F.col("_doc") != F.col("keeper"))
                .groupBy("_doc", "_text").agg(F.array_sort(F.collect_set("_at")).alias("_gone")))
     # The side with line numbers is the small one: hashing it spares sorting all texts.
     found = docs.withColumns({"_whole": F.xxhash64(whole)}).join(
