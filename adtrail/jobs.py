@@ -8,12 +8,14 @@ table.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import insights, models, quality, refresh, reports
+from adtrail.plans import attribution, insights, models, quality, refresh, reports
 from adtrail.operators import shaping
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
@@ -236,9 +238,10 @@ def shared_customer_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.shared_customer_devices(ex.installs, ex.events)
 
 
-def rule_cutoff_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order validity recounted under the default and alternative rule settings."""
-    return insights.rule_cutoff_what_if(_layers(spark, source_dir).first_events, insights.WHAT_IF_SETTINGS)
+def rule_cutoff_what_if(spark: SparkSession, source_dir: str,
+                        settings: Sequence[AuditConfig] = insights.WHAT_IF_SETTINGS) -> DataFrame:
+    """Order validity recounted under each of the given rule settings."""
+    return insights.rule_cutoff_what_if(_layers(spark, source_dir).first_events, settings)
 
 
 def daily_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,6 +322,32 @@ def event_previews(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.event_previews(read_export(spark, source_dir, "order_events"))
 
 
+# --------------------------------------------------------- attribution checks
+
+def site_touch_to_install(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes from ad touch to install per publisher site: exact 5th, 50th and 95th percentile."""
+    return attribution.site_touch_to_install(_layers(spark, source_dir).silver_installs)
+
+
+def attribution_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose touch time or site contradicts the install report."""
+    layers = _layers(spark, source_dir)
+    return attribution.attribution_conflicts(layers.conversion_report, layers.silver_installs, layers.cfg)
+
+
+def reinstall_order_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order credited to the install that was current when it was placed."""
+    layers = _layers(spark, source_dir)
+    return attribution.reinstall_order_attribution(layers.conversion_report, layers.silver_installs, layers.cfg)
+
+
+def crm_order_id_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices that orders missed only because their order id was sent misspelled."""
+    layers = _layers(spark, source_dir)
+    unmatched = insights.crm_orders_without_events(layers.silver_invoices, layers.event_json)
+    return attribution.crm_order_id_recovery(layers.conversion_report, unmatched)
+
+
 # ----------------------------------------------------------------- streaming
 
 def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> streaming.StreamPaths:
@@ -366,7 +395,7 @@ def stream_order_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_crm_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming order events matched against the current CRM invoice table."""
     events = streaming.stream_export(spark, source_dir, "order_events")
-    invoices = _layers(spark, source_dir).silver_invoices
+    invoices = _layers(spark, source_dir, "silver_invoices").silver_invoices
     return streaming.run_crm_match(spark, events, invoices, _stream_paths(spark, "stream_crm_match", source_dir))
 
 
@@ -386,6 +415,18 @@ def campaign_audit_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_audit(spark, _raw_exports(spark, source_dir), LayerStore(spark))
 
 
+def silver_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and store the silver layer; account for every export row."""
+    return refresh.refresh_silver(spark, read_exports(spark, source_dir), LayerStore(spark))
+
+
+def campaign_performance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gold tables, then build the whole campaign report from them alone."""
+    layers = _layers(spark, source_dir, "user_dim", "install_fact", "conversion_fact")
+    layers.user_dim, layers.install_fact, layers.conversion_fact
+    return refresh.stored_performance_report(LayerStore(spark))
+
+
 # -------------------------------------------------------------- learned views
 
 def device_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,8 +437,7 @@ def device_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_approval_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out orders with the learned probability of ending valid, approved and invoiced."""
-    layers = _layers(spark, source_dir)
-    return models.order_approval_model(layers.conversion_fact, layers.user_dim)
+    return models.order_approval_model(_layers(spark, source_dir).conversion_fact)
 
 
 def site_fraud_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,9 +445,10 @@ def site_fraud_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.site_fraud_clusters(_layers(spark, source_dir).conversion_fact)
 
 
-def order_invoice_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Day-ahead forecast of valid invoiced orders and revenue over the campaign calendar."""
-    return models.order_invoice_forecast(daily_conversion_funnel(spark, source_dir))
+def order_invoice_forecast(spark: SparkSession, source_dir: str,
+                           inicio: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
+    """Valid invoiced orders and revenue forecast from ``inicio`` to the end of the campaign."""
+    return models.order_invoice_forecast(daily_conversion_funnel(spark, source_dir), inicio)
 
 
 # Display platforms of the reports, as produced by ``display_platform``.

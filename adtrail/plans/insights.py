@@ -348,6 +348,8 @@ WHAT_IF_SETTINGS = (
     AuditConfig(name="cutoff_2025_01_01", attribution_cutoff=dt.datetime(2025, 1, 1)),
     AuditConfig(name="window_150_450", tz_window_min=150.0, tz_window_max=450.0),
     AuditConfig(name="window_180_240", tz_window_min=180.0, tz_window_max=240.0),
+    AuditConfig(name="any_prefix", order_prefix=""),
+    AuditConfig(name="blocked_voucher", blocked_token="voucher"),
 )
 
 

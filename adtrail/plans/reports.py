@@ -7,6 +7,8 @@ two; a zero denominator gives NULL and an empty sum 0.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,3 +155,23 @@ def rejection_breakdown(conversion_fact_df: DataFrame) -> DataFrame:
     return rows.select(
         "motivo", "pedidos", percent("pedidos", "_orders").alias("pct_pedidos"), "_pos",
     ).orderBy(F.col("pedidos").desc(), "_pos").drop("_pos")
+
+
+def _long(section: str, df: DataFrame, item: str, measures: list[str]) -> DataFrame:
+    values = df.select(F.lit(section).alias("secao"), F.col(item).alias("item"),
+                       *[F.col(m).cast("double").alias("valor" if m == "value" else m) for m in measures])
+    names = ["valor" if m == "value" else m for m in measures]
+    return values.unpivot(["secao", "item"], names, "medida", "valor")
+
+
+def performance_report(installs_flagged: DataFrame, orders_flagged: DataFrame, conversion_fact_df: DataFrame) -> DataFrame:
+    """KPIs, platforms, categories and rejection reasons as one table of
+    (``secao``, ``item``, ``medida``, ``valor``) rows; missing values keep their row."""
+    platforms = platform_kpis(installs_flagged, orders_flagged)
+    parts = [
+        _long("kpis", campaign_kpis(installs_flagged, orders_flagged), "metric", ["value"]),
+        _long("plataforma", platforms, "platform", [c for c in platforms.columns if c != "platform"]),
+        _long("categoria", category_breakdown(conversion_fact_df), "categoria_conversao", ["pedidos", "pct"]),
+        _long("motivo", rejection_breakdown(conversion_fact_df), "motivo", ["pedidos", "pct_pedidos"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)

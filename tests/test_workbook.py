@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import types as T
 
 from adtrail.sources.workbook import read_sheet
@@ -54,3 +55,11 @@ def test_read_sheet(spark):
     got = sorted({(r.usuario_id, r.valor_r, r.ativo, r.quando, r.ausente) for r in rows})
     assert got == [("u1", 12.5, True, dt.datetime(2026, 3, 1, 12, 0), None),
                    ("u2", None, None, dt.datetime(2026, 3, 1, 10, 0), None)]
+
+
+def test_missing_sheet_stops_the_job(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    _workbook(os.path.join(folder, "export.xlsx"))
+    schema = T.StructType([T.StructField("usuario_id", T.StringType())])
+    with pytest.raises(Exception, match="no sheet 'Ausente'"):
+        read_sheet(spark, folder, "Ausente", schema).collect()
