@@ -162,12 +162,14 @@ def _close_pairs(intervals: DataFrame, total: int, epsilon: float) -> DataFrame:
 
 
 def _parents(boxes: DataFrame) -> DataFrame:
-    """Boxes around FAN neighbouring boxes; without bounds where vector lengths differ."""
-    sides = boxes.select(F.floor(F.col("place") / FAN).alias("place"), "size", F.posexplode(
+    """Boxes around FAN neighbouring boxes; without bounds where vector lengths differ, and
+    around any box that has none."""
+    # A box without bounds stays as a row without an axis.
+    sides = boxes.select(F.floor(F.col("place") / FAN).alias("place"), "size", F.posexplode_outer(
         F.arrays_zip("low", "high")).alias("axis", "side"))
     sides = sides.groupBy("place", "axis").agg(
         F.min("side.low").alias("low"), F.max("side.high").alias("high"), F.min("size").alias("s"), F.max("size").alias("t"))
-    one = F.min("s") == F.max("t")
+    one = F.every(F.col("axis").isNotNull()) & (F.min("s") == F.max("t"))
     sorted_ = F.array_sort(F.collect_list(F.struct("axis", "low", "high")))
     return sides.groupBy("place").agg(
         F.when(one, F.min("s")).alias("size"), F.when(one, sorted_["low"]).alias("low"), F.when(one, sorted_["high"]).alias("high"))

@@ -1,7 +1,7 @@
 """Line, document and vector deduplication against brute force on small tables."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -108,3 +108,21 @@ def test_vectors_are_linked_by_cosine(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table, "vec_id", "embedding", 0.9).collect()}
     assert got == expected
     assert near_vectors(table.limit(0), "vec_id", "embedding", 0.9).count() == 0
+
+
+def test_vectors_of_several_lengths_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr("adtrail.llm.vectors.INTERVAL", 4)
+    monkeypatch.setattr("adtrail.llm.vectors.FAN", 2)
+    rng = np.random.default_rng(3)
+    vectors = [rng.normal(size=size).tolist() for size in (2, 3, 5, 8) for _ in range(20)]
+    vectors += [(np.array(v) + 1e-3).tolist() for v in vectors]
+    linked = []
+    for i, a in enumerate(vectors):
+        for j, b in enumerate(vectors[:i]):
+            if len(a) == len(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b):
+                linked.append((i, j))
+    groups = _components(range(len(vectors)), linked)
+    counts = Counter(i for pair in linked for i in pair)
+    table = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table, "vec_id", "embedding", 0.9).collect()}
+    assert got == {i: (counts[i], groups[i]) for i in groups}
