@@ -243,10 +243,12 @@ def near_vectors(table: DataFrame, key: str, vector: str, cosine: float) -> Data
     counts the other rows linked with a row, ``component_id`` is the least key reachable over
     links, its own included, and ``kept`` marks the row that has it. Vectors that are null,
     empty, all zero, or hold nulls or numbers that aren't finite have no links, nor have
-    vectors of different lengths with each other. Keys must be whole numbers.
+    vectors of different lengths with each other. Keys must be whole numbers. Rows with a null
+    key are compared with none and count for none: they have no links, component null, and are kept.
     """
     epsilon = math.sqrt(max(0.0, 2 - 2 * cosine))
-    rows = table.select(F.col(key).cast("long").alias("key"), F.when(_usable(vector), F.col(vector)).alias("vector"))
+    compared = F.col(key).cast("long").isNotNull() & _usable(vector)
+    rows = table.select(F.col(key).cast("long").alias("key"), F.when(compared, F.col(vector)).alias("vector"))
     copies = reliable_checkpoint(rows.where(F.col("vector").isNotNull()).groupBy("vector").agg(
         F.min("key").alias("node"), F.count(F.lit(1)).alias("weight")))
     intervals, total = _numbered(reliable_checkpoint(_intervals(copies, _principal_axes(copies), epsilon)))
@@ -264,4 +266,4 @@ def near_vectors(table: DataFrame, key: str, vector: str, cosine: float) -> Data
     component = F.coalesce("component", "key")
     return rows.join(found, F.col("vector") == F.col("_vector"), "left").select(
         F.col("key").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"), (component == F.col("key")).alias("kept"))
+        component.alias("component_id"), component.eqNullSafe(F.col("key")).alias("kept"))

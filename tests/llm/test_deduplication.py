@@ -126,3 +126,10 @@ def test_vectors_of_several_lengths_are_all_compared(spark, monkeypatch):
     table = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table, "vec_id", "embedding", 0.9).collect()}
     assert got == {i: (counts[i], groups[i]) for i in groups}
+
+
+def test_vectors_without_a_key_are_kept_and_never_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (None, [0.0, 1.0]), (None, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in near_vectors(table, "vec_id", "embedding", 0.9).collect()]
+    assert sorted(got, key=str) == [(1, 1, 1, True), (2, 1, 1, False), *[(None, 0, None, True)] * 3]
