@@ -139,6 +139,16 @@ def train(samples: list[tuple[str, str]], params: LanguageParams = LanguageParam
     return model
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter, and so a language. False for null."""
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([x.is_valid and LETTER.search(x.as_py()) is not None for x in texts], pa.bool_())
+
+    return search(text)
+
+
 def identify_language(text: Column, model: LanguageModel) -> Column:
     """Struct column (lang_pred, score) for each whole text."""
 

@@ -24,12 +24,12 @@ from adtrail.session import checkpoint_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a language: those without any letter go. A missing ``lang`` is filled in."""
+    """Documents with a language: those without any letter go. A missing ``lang`` is filled in,
+    with ``und`` if no document names a language to learn."""
     limit_batches(spark)
     model = jobs.language_model(docs)
-    found = docs.withColumn("_found", language.identify_language(F.col("text"), model)["lang_pred"])
-    return found.where(F.col("_found") != language.UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "_found")).select(docs.columns)
+    found = language.identify_language(F.col("text"), model)["lang_pred"]
+    return docs.where(language.has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", found))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adtrail.llm import chat, language, quality, tokens, toxicity
 from adtrail.llm.decontamination import contamination
 from adtrail.llm.licenses import LicenseAutomaton, find_licenses
@@ -142,3 +143,10 @@ def test_language_is_learnt_from_examples():
     names, scores = model.predict([None, "", "123 !?", "²", "the"])
     assert names == ["und"] * 4 + ["en"] and scores[:4] == [0.0] * 4
     assert language.train([]).predict(["text"]) == (["und"], [0.0])
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_only_documents_without_a_letter_have_no_language(spark, documents, lang):
+    docs = documents(list(enumerate([*ODD, "123 !?", "two words"]))).withColumn("lang", F.lit(lang).cast("string"))
+    got = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in got} == {i: "und" for i in (4, 5, 6, 8)}
