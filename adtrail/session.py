@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -60,20 +61,44 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+_RUN_TABLES: list[tuple[SparkSession, str]] = []
+
+
 def written_table(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     For results that several later steps read: each call makes a table of its own, so no
-    step sees rows of an earlier run, and column pruning still reaches the scan.
+    step sees rows of an earlier run, and column pruning still reaches the scan. The tables
+    stay until ``drop_run_tables``.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _RUN_TABLES.append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_run_tables() -> None:
+    """Delete the tables that ``written_table`` has made in this process.
+
+    Call it when no result of earlier jobs is read any more: results are lazy, and those
+    that rest on such a table fail afterwards.
+    """
+    while _RUN_TABLES:
+        remove_folder(*_RUN_TABLES.pop())
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that ``path`` lies in (local, HDFS, object store) and the path for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the path's own file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    fs, hadoop_path = file_system(spark, path)
+    fs.delete(hadoop_path, True)
