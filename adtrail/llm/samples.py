@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-MOST_BYTES = 8 << 20
+MOST_BYTES = 4 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python at most 8 MB of rows at a time, unless the session says less.
+    """Have Spark hand Python at most 4 MB of rows at a time, unless the session says less.
 
     Texts take several times their size while a worker handles them, and the default of 64 MB
     can fill an executor's memory when documents are long.

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEPT_PIECES = 600_000  # pre-tokens whose ids a worker process remembers
+KEPT_PIECES = 180_000  # pre-tokens whose ids a worker process remembers, in each of two generations
 KEPT_LENGTH = 64  # longest pre-token remembered, in characters
 ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 MIXER = 0x9E3779B97F4A7C15
@@ -152,29 +152,42 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Pieces(dict):
-    """Packed ids of pre-tokens, worked out on first use."""
+    """Packed ids of pre-tokens, worked out on first use.
 
-    def __init__(self, table: TokenTable, ranks: dict[bytes, int]):
+    When it is full, a new one takes its place that still looks up pieces in the old one:
+    frequent pieces move on, rare ones are forgotten, and memory stays bounded.
+    """
+
+    def __init__(self, table: TokenTable, ranks: dict[bytes, int], older: dict[str, bytes] | None = None):
         super().__init__()
-        self.table, self.ranks = table, ranks
+        self.table, self.ranks, self.older = table, ranks, older or {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode("utf-8", "replace")
-        whole = self.table.find(data)
-        packed = (whole.to_bytes(4, "little") if whole >= 0
-                  else np.array(merge_bytes(data, self.ranks), "<u4").tobytes())
+        packed = self.older.pop(piece, None)
+        if packed is None:
+            data = piece.encode("utf-8", "replace")
+            whole = self.table.find(data)
+            packed = (whole.to_bytes(4, "little") if whole >= 0
+                      else np.array(merge_bytes(data, self.ranks), "<u4").tobytes())
         if len(piece) <= KEPT_LENGTH:
             self[piece] = packed
         return packed
 
+    def successor(self) -> _Pieces:
+        self.older = {}
+        return _Pieces(self.table, self.ranks, self)
+
 
 _LATEST: list[_Pieces] = []
 
 
 def _pieces(table: TokenTable) -> _Pieces:
     """The pieces this process has met with the same vocabulary, in earlier tasks too."""
-    if not _LATEST or _LATEST[0].table.shifts != table.shifts or _LATEST[0].table.tokens != table.tokens:
+    if not _LATEST or (_LATEST[0].table is not table and (
+            _LATEST[0].table.shifts != table.shifts or _LATEST[0].table.tokens != table.tokens)):
         _LATEST[:] = [_Pieces(table, dict(zip(table.tokens, table.ids, strict=True)))]
+    elif len(_LATEST[0]) > KEPT_PIECES:
+        _LATEST[0] = _LATEST[0].successor()
     return _LATEST[0]
 
 
@@ -197,12 +210,10 @@ class Tokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text."""
-        if self._pieces is None:
+        if self._pieces is None or len(self._pieces) > KEPT_PIECES:
             self._pieces = _pieces(self.table)
-        packed = b"".join(map(self._pieces.__getitem__, split(text or "")))
-        if len(self._pieces) > KEPT_PIECES:
-            self._pieces.clear()
-        return packed
+            self.table = self._pieces.table
+        return b"".join(map(self._pieces.__getitem__, split(text or "")))
 
     def decode(self, packed: bytes) -> bytes:
         """The UTF-8 bytes that packed ids stand for."""
