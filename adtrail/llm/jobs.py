@@ -15,13 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import chat, decontamination, language, licenses, lines, quality, simhash, tokens, toxicity, vectors
+from adtrail.llm import (
+    chat, decontamination, language, licenses, lines, quality, runs, search, sharding, simhash, tokens, toxicity, vectors,
+)
 from adtrail.llm.samples import class_sample, fold, read_table
 
 SAMPLE_PER_CLASS = 2000  # labelled texts of each class that a classifier is fitted on
 LIKELY = 0.3  # score from which a document counts as toxic, or as good
 SHINGLE, DISTANCE = 4, 4  # words of a SimHash shingle, bits in which near-copies may differ
 CONTAMINATED = 20  # a document is contaminated if one word in this many is a benchmark's
+SHARDS = 40
+ROW_BYTES = 16  # that a stored document takes beside its text
+BEST = 50  # documents listed for each benchmark item
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -96,6 +101,37 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
 
 
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Stretches of each text of (doc_id, text) rows that repeat with a period: how many, the
+    longest, and digests of all of them and of the text without the repeats."""
+    found = docs.select("doc_id", runs.find_runs(F.col("text")).alias("_found")).select("doc_id", "_found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        F.col("_top.start"), (-F.col("_top.col1")).alias("length"), F.col("_top.period"),
+        F.floor(-1000 * F.col("_top.col1") / F.col("_top.period")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", listed), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of each document, and the shard it would have if there were one more."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"))
+    placed = sharding.with_shard(docs, "doc_id", sharding.build_tree(SHARDS))
+    grown = sharding.with_shard(placed, "doc_id", sharding.build_tree(SHARDS + 1), "grown_shard")
+    return sharding.with_slot(grown, "shard").select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return search.best_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                               "doc_id", "item_id", "text", BEST)
+
+
 def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (CONTAMINATED * F.col("n_hit") >= F.col("n_words"))
 
