@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import attribution, insights, models, quality, refresh, reports
+from adtrail.plans import attribution, deliveries, insights, models, quality, refresh, reports
 from adtrail.operators import shaping
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
@@ -399,6 +399,14 @@ def stream_crm_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.run_crm_match(spark, events, invoices, _stream_paths(spark, "stream_crm_match", source_dir))
 
 
+def stream_campaign_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily campaign funnel kept current while all three exports stream in."""
+    installs, events, invoices = (
+        streaming.stream_export(spark, source_dir, name) for name in ("app_installs", "order_events", "crm_invoices"))
+    return streaming.run_campaign_funnel(
+        spark, installs, events, invoices, _stream_paths(spark, "stream_campaign_funnel", source_dir))
+
+
 # ------------------------------------------------------------ whole-audit runs
 
 def _raw_exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -415,6 +423,16 @@ def campaign_audit_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_audit(spark, _raw_exports(spark, source_dir), LayerStore(spark))
 
 
+def campaign_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in the exports month by month and report the KPIs as known after each delivery.
+
+    The tables lie in a store of their own for each source folder, so that months taken in by an
+    earlier run need not be read again."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    store = LayerStore(spark, f"{warehouse_dir(spark)}/deliveries/{tag}")
+    return deliveries.take_in_months(spark, _raw_exports(spark, source_dir), store)
+
+
 def silver_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and store the silver layer; account for every export row."""
     return refresh.refresh_silver(spark, read_exports(spark, source_dir), LayerStore(spark))

@@ -41,13 +41,15 @@ def check_single_install(installs: DataFrame) -> None:
     Gold links orders to installs by device alone, so a device with n installs would
     multiply its fact rows. All such devices are written to a table that the error names.
     """
-    repeated = written_table(installs.groupBy("user_id").count().where(F.col("count") > 1))
+    repeated = installs.groupBy("user_id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return
+    repeated = written_table(repeated)
     total = repeated.count()
-    if total:
-        ids = [str(r["user_id"]) for r in repeated.orderBy("user_id").limit(SHOWN).collect()]
-        raise RepeatedInstallError(
-            f"{total} user_id values have more than one install row, all listed in {repeated.inputFiles()[0].rpartition('/')[0]}: "
-            + ", ".join(ids) + (", ..." if total > SHOWN else ""))
+    ids = [str(r["user_id"]) for r in repeated.orderBy("user_id").limit(SHOWN).collect()]
+    raise RepeatedInstallError(
+        f"{total} user_id values have more than one install row, all listed in {repeated.inputFiles()[0].rpartition('/')[0]}: "
+        + ", ".join(ids) + (", ..." if total > SHOWN else ""))
 
 
 def user_dimension(installs: DataFrame, order_events_df: DataFrame, check: bool = True) -> DataFrame:

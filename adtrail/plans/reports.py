@@ -44,18 +44,15 @@ def install_flags(install_fact_df: DataFrame, conversion_fact_df: DataFrame, use
     )
 
 
-def order_flags(conversion_fact_df: DataFrame, user_dim: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG,
-                keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every order with its display platform, validity, invoicing, valid-approved-invoiced
-    flag and the revenue it counts toward (app revenue in the campaign currency, else 0)."""
-    joined = conversion_fact_df.join(_user_platform(user_dim), F.col("fk_user") == F.col("_p_user"), "left")
+def outcome_flags(orders: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ("event_time",)) -> DataFrame:
+    """Validity, invoicing and valid-approved-invoiced flags of orders with verdicts, and the
+    revenue each counts toward (app revenue in the campaign currency, else 0)."""
     valid_invoiced = F.col("validate_client") == F.lit("OK")
     receita = F.when(
         valid_invoiced & (F.col("event_revenue_currency") == F.lit(cfg.currency)),
         F.coalesce(F.col("event_revenue"), F.lit(0.0)),
     ).otherwise(F.lit(0.0))
-    return joined.select(
-        "pk_conversao", "platform",
+    return orders.select(
         (F.col("validate_event") == F.lit("OK")).alias("valido"),
         (F.col("faturada") == F.lit("Yes")).alias("faturado"),
         valid_invoiced.alias("valido_faturado"),
@@ -64,6 +61,14 @@ def order_flags(conversion_fact_df: DataFrame, user_dim: DataFrame, cfg: AuditCo
     )
 
 
+def order_flags(conversion_fact_df: DataFrame, user_dim: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every order with its display platform and the columns of ``outcome_flags``."""
+    joined = conversion_fact_df.join(_user_platform(user_dim), F.col("fk_user") == F.col("_p_user"), "left")
+    flags = outcome_flags(joined, cfg, ("pk_conversao", "platform", *keep))
+    return flags.select("pk_conversao", "platform", "valido", "faturado", "valido_faturado", "receita", *keep)
+
+
 def _order_totals(orders: DataFrame) -> list:
     return [
         F.count(F.lit(1)).alias("pedidos"),

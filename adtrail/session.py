@@ -64,15 +64,15 @@ def warehouse_dir(spark: SparkSession) -> str:
 _RUN_TABLES: list[tuple[SparkSession, str]] = []
 
 
-def written_table(df: DataFrame) -> DataFrame:
+def written_table(df: DataFrame, by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     For results that several later steps read: each call makes a table of its own, so no
     step sees rows of an earlier run, and column pruning still reaches the scan. The tables
-    stay until ``drop_run_tables``.
+    stay until ``drop_run_tables``. With ``by``, rows lie in a folder for each value of that column.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     _RUN_TABLES.append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -70,7 +70,45 @@ class LayerStore:
             self._written.append((layer, table, folders[name]))
         _, current = self._latest(layer, table)
         kept = {name: folder for name, folder in current.items() if keep is None or name in keep}
-        return self._publish(layer, table, kept | folders)
+        self._publish(layer, table, kept | folders)
+        return self._read(layer, table, (kept | folders).values())
+
+    def replace_rows(self, fresh: DataFrame, key: str, part: str, layer: str, table: str) -> DataFrame:
+        """A version in which the rows of ``fresh`` take the place of all rows with their keys.
+
+        They go to ``part``. Of the others, only parts that hold such keys are written anew, all
+        of them in one write. ``fresh`` is read several times, so it should be cheap to read.
+        """
+        _, folders = self._latest(layer, table)
+        if not folders:
+            return self.replace_parts({part: fresh}, layer, table)
+        keys = fresh.select(F.col(key).alias("_replaced")).distinct()
+        parts = {folder: name for name, folder in folders.items()}
+        named = F.lit(None).cast("string")
+        for folder, name in parts.items():
+            named = F.when(F.contains(F.col("_metadata.file_path"), F.lit(f"/{table}/{folder}/")), name).otherwise(named)
+        stored = self._read(layer, table, folders.values()).withColumn("_part", named)
+        # One row for each part at most.
+        hit = {r[0] for r in stored.join(keys, F.col(key) == F.col("_replaced"), "left_semi").select("_part").distinct().collect()}
+        hit |= {part} & set(folders)
+        rows = fresh.withColumn("_part", F.lit(part))
+        if hit:
+            left = self._read(layer, table, [folders[name] for name in hit]).withColumn("_part", named)
+            rows = left.join(keys, F.col(key) == F.col("_replaced"), "left_anti").unionByName(rows)
+        written = uuid.uuid4().hex
+        rows.write.partitionBy("_part").parquet(f"{self.path(layer, table)}/{written}")
+        self._written.append((layer, table, written))
+        # A part whose rows have all moved has no folder any more.
+        places = {name: f"{written}/_part={name}" for name in hit | {part}}
+        places = {name: place for name, place in places.items() if path_exists(self.spark, f"{self.path(layer, table)}/{place}")}
+        current = {name: folder for name, folder in self._latest(layer, table)[1].items() if name not in hit}
+        self._publish(layer, table, current | places)
+        return self._read(layer, table, (current | places).values())
+
+    def clear(self, layer: str, table: str) -> None:
+        """A version without any part, as if the table had never been written."""
+        if self.exists(layer, table):
+            self._publish(layer, table, {})
 
     def parts(self, layer: str, table: str) -> list[str]:
         """Names of the parts of the current version; none if the table was never written."""
@@ -85,21 +123,21 @@ class LayerStore:
         return self._read(layer, table, chosen)
 
     def exists(self, layer: str, table: str) -> bool:
-        return self._latest(layer, table)[0] > 0
+        return bool(self._latest(layer, table)[1])
 
     def drop_superseded(self) -> None:
         """Delete what this store has written and no current version holds any more. Results
         that still read it break; versions of other jobs and earlier runs are left alone."""
         still = []
         for layer, table, folder in self._written:
-            if folder in self._latest(layer, table)[1].values():
+            if any(f.split("/")[0] == folder for f in self._latest(layer, table)[1].values()):
                 still.append((layer, table, folder))
             else:
                 remove_folder(self.spark, f"{self.path(layer, table)}/{folder}")
         self._written = still
 
     def _read(self, layer: str, table: str, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path(layer, table)}/{f}" for f in folders])
+        return self.spark.read.parquet(*[f"{self.path(layer, table)}/{f}" for f in sorted(folders)])
 
     def _latest(self, layer: str, table: str) -> tuple[int, dict[str, str]]:
         """Number of the current version and the folder of each of its parts."""
@@ -119,7 +157,7 @@ class LayerStore:
         finally:
             stream.close()
 
-    def _publish(self, layer: str, table: str, folders: dict[str, str]) -> DataFrame:
+    def _publish(self, layer: str, table: str, folders: dict[str, str]) -> None:
         folder = f"{self.path(layer, table)}/_versions"
         fs, versions = file_system(self.spark, folder)
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -134,11 +172,11 @@ class LayerStore:
         # The file gets its name only once it is whole.
         if not fs.rename(draft, path(versions, f"{number:09d}-{name}.json")):
             raise OSError(f"could not publish {layer}.{table} under {self.root}")
-        if self.in_catalog:
+        current = self._latest(layer, table)[1]
+        if self.in_catalog and current:
             self.ensure_layer(layer)
-            places = ",".join(sorted(self._latest(layer, table)[1].values()))
+            places = ",".join(sorted(current.values()))
             source = f"{self.path(layer, table)}/" + (f"{{{places}}}" if "," in places else places)
             # Replacing a view drops it for a moment; altering it doesn't.
             for change in ("CREATE VIEW IF NOT EXISTS", "ALTER VIEW"):
                 self.spark.sql(f"{change} `{layer}`.`{table}` AS SELECT * FROM parquet.`{source}`")
-        return self._read(layer, table, sorted(folders.values()))

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
 from adtrail.plans import silver
-from adtrail.plans.rules import apply_rules, validate_event
+from adtrail.plans.rules import apply_rules, clean_event, validate_event
 from adtrail.functions.columns import exact_sum
-from adtrail.plans.gold import conversion_report
+from adtrail.plans.gold import conversion_report, date_dimension
+from adtrail.plans.insights import daily_conversion_funnel
+from adtrail.plans.reports import outcome_flags
 from adtrail.sources.exports import EXPORT_SCHEMAS
 from adtrail.session import path_exists
 from adtrail.sources.snapshots import BatchPartitions, KeyedStore
@@ -101,7 +103,7 @@ def run_install_dedup(spark: SparkSession, installs: DataFrame, paths: StreamPat
     return silver.clean_installs(kept)
 
 
-FIRST_EVENT_ORDER = ["event_time"] + list(silver.EVENT_TIEBREAK)
+FIRST_EVENT_ORDER = ["event_time", "user_id"] + list(silver.EVENT_TIEBREAK)
 
 
 class FirstEventSink:
@@ -184,35 +186,44 @@ def run_order_bursts(spark: SparkSession, events: DataFrame, paths: StreamPaths,
     )
 
 
+def order_outcomes(first_events: DataFrame, invoices: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The order-to-CRM report of the orders and invoices that have arrived so far."""
+    verdicts = first_events.withColumns({
+        "validate_event": validate_event(cfg), "clean_event": clean_event(cfg),
+        "event_id": F.xxhash64("event_time", "user_id", "event_value"), "order_event_seq": F.lit(1),
+    })
+    return conversion_report(verdicts, invoices, cfg)
+
+
 def run_crm_match(spark: SparkSession, events: DataFrame, invoices: DataFrame, paths: StreamPaths,
                   cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each order's invoice outcome against the current CRM table (a stream-static join).
+    """Each order's invoice outcome against the current CRM table.
 
-    First events are kept per order as they arrive; each micro-batch re-matches the orders
-    it touched against the invoice table and upserts their outcome by order id."""
-    flagged = apply_rules(silver.flatten_payload(_parsed(events).where(F.col("_reason").isNull())), cfg)
-    first = FirstEventSink(spark, paths.sub("first_events"), flagged.schema)
-    cols = ["af_order_id", "faturada", "status_faturamento", "validate_client", "categoria_conversao"]
-    matched = KeyedStore(spark, paths.sink + "/matched", ["af_order_id"], keep="latest", compact_every=COMPACT_EVERY)
-    loose = BatchPartitions(spark, paths.sink + "/matched_without_order")
-
-    def outcome(rows: DataFrame) -> DataFrame:
-        verdicts = rows.withColumns({
-            "validate_event": validate_event(cfg),
-            "event_id": F.xxhash64("event_time", "user_id", "event_value"),
-            "clean_event": F.lit(None).cast("string"),
-        })
-        return conversion_report(verdicts.withColumn("order_event_seq", F.lit(1)), invoices, cfg).select(*cols)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        first(batch, batch_id)
-        touched = batch.where(F.col("af_order_id").isNotNull()).select("af_order_id")
-        changed = first.keyed.read_keys(touched)
-        if changed is not None:
-            matched.upsert(outcome(changed.select(*flagged.columns)), batch_id)
-        loose.write(outcome(batch.where(F.col("af_order_id").isNull())), batch_id)
-
-    _run(flagged.writeStream.foreachBatch(update), paths.checkpoint)
-    keyed = matched.read()
-    rest = loose.read(outcome(spark.createDataFrame([], flagged.schema)).schema)
-    return rest if keyed is None else keyed.select(*cols).unionByName(rest)
+    Micro-batches only update the store of first events. Orders meet invoices when the result
+    is read, so an invoice that comes after its order, or replaces an earlier one, counts as
+    soon as it is in the table, with or without new events."""
+    first = run_first_order_events(spark, events, paths.sub("first_events"), cfg)
+    return order_outcomes(first, invoices, cfg).select(
+        "af_order_id", "faturada", "status_faturamento", "validate_client", "categoria_conversao")
+
+
+def run_invoices(spark: SparkSession, invoices: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Keep one cleaned row per order id as CRM exports arrive, by the rule of the batch cleaning."""
+    rest = [c for c in invoices.columns if c != "order_id"]
+    store = KeyedStore(spark, paths.sink + "/raw_first", ["order_id"], rest, keep="first", compact_every=COMPACT_EVERY)
+    _run(invoices.writeStream.foreachBatch(lambda batch, i: store.upsert(batch, i)), paths.checkpoint)
+    kept = store.read()
+    return silver.clean_invoices(spark.createDataFrame([], EXPORT_SCHEMAS["crm_invoices"]) if kept is None else kept)
+
+
+def run_campaign_funnel(spark: SparkSession, installs: DataFrame, events: DataFrame, invoices: DataFrame,
+                        paths: StreamPaths, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The campaign's funnel per calendar day while installs, events and invoices all stream in.
+
+    Each stream keeps a store of its own, one row per install, order or invoice; days are counted
+    from all three when the funnel is read. Whatever arrives late thus corrects the days it
+    concerns, and neither the order of arrival nor the size of the batches matters."""
+    clean = run_install_dedup(spark, installs, paths.sub("installs"))
+    first = run_first_order_events(spark, events, paths.sub("orders"), cfg)
+    crm = run_invoices(spark, invoices, paths.sub("invoices"))
+    return daily_conversion_funnel(date_dimension(spark, cfg), clean, outcome_flags(order_outcomes(first, crm, cfg), cfg))

@@ -108,3 +108,39 @@ def test_crm_match_stream_equals_batch(spark, arrivals):
     expected = report.select("af_order_id", "faturada", "status_faturamento", "validate_client",
                              "categoria_conversao").collect()
     assert not diff_rows(got, expected)
+
+
+def test_invoices_count_whenever_they_arrive(spark, arrivals, tmp_path):
+    """Events first, then invoices: the stored orders are matched again without new events."""
+    report = jobs._layers(spark, sf_dir("sf0.01")).conversion_report
+    expected = report.select("af_order_id", "faturada", "status_faturamento", "validate_client", "categoria_conversao").collect()
+    invoices = jobs._layers(spark, sf_dir("sf0.01")).silver_invoices
+    paths = streaming.StreamPaths(str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    _feed(arrivals["order_events"], PARTS, str(tmp_path / "inbox"))
+
+    def match(crm):
+        events = streaming.stream_export(spark, str(tmp_path / "inbox"), "order_events")
+        return streaming.run_crm_match(spark, events, crm, paths).collect()
+
+    assert {r.faturada for r in match(invoices.limit(0))} == {"No"}
+    assert not diff_rows(match(invoices), expected)
+
+
+@pytest.mark.parametrize("order", [("crm_invoices", "order_events", "app_installs"), ("app_installs", "order_events", "crm_invoices")])
+def test_campaign_funnel_follows_all_three_streams(spark, tmp_path, order):
+    paths = streaming.StreamPaths(str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    files = {name: _split(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), str(tmp_path), name, 2) for name in order}
+    for name in order:
+        os.makedirs(tmp_path / "in" / name)
+
+    def funnel():
+        streams = [streaming.stream_export(spark, str(tmp_path / "in" / n), n, max_files_per_trigger=1)
+                   for n in ("app_installs", "order_events", "crm_invoices")]
+        return streaming.run_campaign_funnel(spark, *streams, paths).collect()
+
+    for upto in (1, 2):
+        for name in order:
+            _feed(files[name], upto, str(tmp_path / "in" / name))
+            got = funnel()
+    assert not diff_rows(got, jobs.daily_conversion_funnel(spark, sf_dir("sf0.001")).collect())
+    assert not diff_rows(got, funnel())
