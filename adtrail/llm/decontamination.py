@@ -98,8 +98,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str, item: str, te
     # Items with the same words are one row with several ids.
     items = items.where(F.size("_item_words") > 0).groupBy("_item_words").agg(F.collect_set("_item").alias("_items"))
     long = _with_fingerprints(items.where(F.size("_item_words") >= params.window).withColumnRenamed("_item_words", "_words"), params)
-    long = long.select(F.explode_outer("_prints").alias("_print"), F.col("_words").alias("_item_words"), "_items").select(
-        _code(F.col("_print")).alias("_code"), _place(F.col("_print")).alias("_item_at"), "_item_words", "_items")
+    # A fingerprint takes along just the words of the passages that may have kept it, so an item's
+    # rows grow in proportion to its length.
+    reach = params.window - params.gram
+    at = _place(F.col("_print"))
+    long = long.select(F.explode_outer("_prints").alias("_print"), "_words", "_items").select(
+        _code(F.col("_print")).alias("_code"), F.least(at, F.lit(reach)).alias("_item_at"),
+        F.slice("_words", F.greatest(at - reach, F.lit(0)) + 1, F.lit(reach + params.window)).alias("_item_words"), "_items")
     # A row without words that every document finds, so that each has a row in the result.
     marker = spark.range(1).select(
         _code(F.lit(MARKER).cast("long")).alias("_code"), F.lit(0).alias("_item_at"),

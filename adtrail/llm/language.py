@@ -16,6 +16,7 @@ A text that is null or has no letter gets ``und`` and score 0.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -118,35 +119,39 @@ def _size(total: np.ndarray) -> float:
 
 
 def train(samples: list[tuple[str, str]], params: LanguageParams = LanguageParams()) -> LanguageModel:
-    """Fit on (text, language) rows. Without rows, every text is ``und``."""
-    passages = [(p, lang) for text, lang in samples for p in _passages(text, params.passage)[:1] if LETTER.search(p)]
-    languages = sorted({lang for _, lang in passages})
+    """Fit on (text, language) rows, on every passage of each text that has a letter. Landmarks are
+    one passage each of the first texts of a language, taken from all over them. Without rows,
+    every text is ``und``."""
+    texts = [([p for p in _passages(text, params.passage) if LETTER.search(p)], lang) for text, lang in samples]
+    texts = [(passages, lang) for passages, lang in texts if passages]
+    languages = sorted({lang for _, lang in texts})
     if not languages:
         return LanguageModel(params, [], np.zeros(params.slots, np.int32), np.zeros((1, 0), np.float32))
-    landmarks = [p for lang in languages for p in [p for p, x in passages if x == lang][:params.landmarks]]
+    landmarks = [passages[i % len(passages)] for lang in languages
+                 for i, passages in enumerate([p for p, x in texts if x == lang][:params.landmarks])]
     used = np.unique(np.concatenate([h for p in landmarks for h in _hashes(_codes(p), params)]))
     columns = np.zeros(params.slots, np.int32)
     columns[used] = np.arange(1, len(used) + 1)
     model = LanguageModel(params, languages, columns, np.zeros((1, len(languages)), np.float32))
     base = model.presence(landmarks)
-    kernel = model.presence([p for p, _ in passages]) @ base.T
-    targets = np.array([[1.0 if lang == x else -1.0 for x in languages] for _, lang in passages])
-    # Rows of rare languages weigh more, so that every language counts alike.
-    weighted = kernel / np.array([sum(x == lang for _, x in passages) for _, lang in passages])[:, None]
-    dual = np.linalg.solve(
-        weighted.T @ kernel + params.ridge * base @ base.T + 1e-6 * np.eye(len(landmarks)), weighted.T @ targets)
+    gram, aims = np.zeros((len(landmarks), len(landmarks))), np.zeros((len(landmarks), len(languages)))
+    sizes = Counter(lang for _, lang in texts)
+    # Every language counts alike, and within it every text, however many passages it has.
+    rows = [(p, lang, 1 / sizes[lang] / len(passages)) for passages, lang in texts for p in passages]
+    for i in range(0, len(rows), params.rows):
+        some, langs, weights = zip(*rows[i:i + params.rows], strict=True)
+        kernel = model.presence(list(some)) @ base.T
+        weighted = kernel * np.array(weights)[:, None]
+        gram += weighted.T @ kernel
+        aims += weighted.T @ np.array([[1.0 if lang == x else -1.0 for x in languages] for lang in langs])
+    dual = np.linalg.solve(gram + params.ridge * base @ base.T + 1e-6 * np.eye(len(landmarks)), aims)
     model.weights = (base.T @ dual).astype(np.float32)
     return model
 
 
 def has_letter(text: Column) -> Column:
     """Whether a text has any letter, and so a language. False for null."""
-
-    @F.arrow_udf("boolean")
-    def search(texts: pa.Array) -> pa.Array:
-        return pa.array([x.is_valid and LETTER.search(x.as_py()) is not None for x in texts], pa.bool_())
-
-    return search(text)
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:

@@ -28,20 +28,16 @@ from adtrail.llm.calibration import calibrate
 @dataclass(frozen=True)
 class QualityParams:
     dictionary: int = 1 << 17  # bytes of example text in each dictionary
-    excerpt: int = 600  # bytes an example text gives to a dictionary at most
+    excerpt: int = 150  # bytes an example text gives to a dictionary at least: room for some 870
     piece: int = 1500  # bytes compressed at a time
     level: int = 6
 
 
 def _excerpts(texts: list[bytes], params: QualityParams) -> bytes:
-    """Example text of about the dictionary's size, spread over the examples."""
-    parts, size = [], 0
-    for text in texts:
-        start = max(0, len(text) - params.excerpt) // 2
-        parts.append(text[start:start + params.excerpt])
-        size += len(parts[-1])
-        if size >= params.dictionary:
-            break
+    """Example text of about the dictionary's size, with a part from the middle of each example.
+    Where there are many, the first fill the dictionary, so their order should be a mixed one."""
+    size = max(params.excerpt, params.dictionary // max(len(texts), 1))
+    parts = [text[max(0, len(text) - size) // 2:][:size] for text in texts]
     return b"\n".join(parts)[:params.dictionary]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -37,25 +37,22 @@ def class_sample(labelled: DataFrame, docs: DataFrame, key: str, label: str, tex
                  per_class: int) -> tuple[list[tuple], dict]:
     """Up to ``per_class`` whole texts of each class, and how many rows each class has.
 
-    ``labelled`` holds (key, label) rows; null labels are left out. Rows are taken in the
-    order of a hash of their key, so a sample doesn't depend on partitioning. Only keys are
-    ranked; texts are read for the chosen rows alone. The result, at most ``per_class``
-    rows a class, comes to the driver to fit a model.
+    ``labelled`` holds (key, label) rows; null labels are left out. Rows are taken, and
+    returned, in the order of a hash of their key, so that a sample doesn't depend on
+    partitioning and its first rows are as mixed as the rest. A large class is first thinned out by
+    the same hash to about twice the rows needed. Only keys are ranked; texts are read for the
+    chosen rows alone. The result, at most ``per_class`` rows a class, comes to the driver to fit a model.
     """
-    known = labelled.where(F.col(label).isNotNull()).select(key, label)
-    sizes = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
-    chosen = [
-        known.where(F.col(label) == F.lit(value)).orderBy(F.xxhash64(F.col(key)), key).limit(per_class)
-        for value in sorted(sizes)
-    ]
-    if not chosen:
-        return [], sizes
-    picked = chosen[0]
-    for more in chosen[1:]:
-        picked = picked.unionByName(more)
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(key)), 1)
+    known = labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"), draw.alias("_draw"))
+    counts = known.groupBy("_label").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = dict(counts.collect())
+    enough = F.lit(float(1 << 63)) * (2 * per_class + 100) / F.col("_size")
+    thinned = known.join(counts, "_label").where(F.col("_draw") <= enough)
+    place = F.row_number().over(Window.partitionBy("_label").orderBy("_draw", "_key"))
+    picked = thinned.withColumn("_place", place).where(F.col("_place") <= per_class)
     # At most per_class keys a class, so this side always fits a broadcast.
-    rows = docs.select(key, F.col(text).alias("_text")).join(
-        F.broadcast(picked.select(key, F.col(label).alias("_label"))), key)
-    taken = rows.select(key, "_text", "_label").collect()
-    taken.sort(key=lambda r: (str(r["_label"]), r[key]))
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
+        F.broadcast(picked.select("_key", "_label", "_place")), "_key")
+    taken = sorted(rows.collect(), key=lambda r: (str(r["_label"]), r["_place"]))
     return [(r["_text"] or "", r["_label"]) for r in taken], sizes

@@ -10,9 +10,10 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adtrail.llm import chat, language, quality, tokens, toxicity
+from adtrail.llm import chat, language, licenses, quality, tokens, toxicity
 from adtrail.llm.decontamination import contamination
 from adtrail.llm.licenses import LicenseAutomaton, find_licenses
+from adtrail.llm.samples import class_sample
 
 ODD = [None, "", " ", "\n\n", "one", "Ünïcödé 日本 👍🏽", "word " * 30_000]
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,6 +91,35 @@ def test_license_templates(spark, documents):
     assert found == {i: [] for i in range(len(ODD))} | {7: [("cc-by-nc-notice", 0), ("cc-by", 2)], 8: [("mit", 1), ("gpl", 5)]}
 
 
+def test_a_license_text_must_have_all_its_mandatory_wording(spark, documents):
+    full = licenses.NOTICES["mit-notice"][-1].replace("[[", "").replace("]]", "").replace("{{6}}", "the authors or copyright holders")
+    bsd = re.sub(r"\{\{10\}\}", "the copyright holder", licenses.NOTICES["bsd-notice"][0]).replace("[[", "").replace("]]", "")
+    texts = [full, full.replace("including the next paragraph ", ""), bsd,
+             full.replace("and or sell copies", "but not sell copies"), full[:300], bsd.replace("as is and", "as it is and")]
+    got = documents(list(enumerate(texts))).select("doc_id", find_licenses(F.col("text")).alias("f")).collect()
+    found = {r.doc_id: {p.label for p in r.f.places} for r in got}
+    assert found == {0: {"mit-notice"}, 1: {"mit-notice"}, 2: {"bsd-notice"}, 3: set(), 4: set(), 5: set()}
+
+
+def test_a_very_long_benchmark_item(spark, documents):
+    passage = [f"w{i * i % 7919}x{i % 13}" for i in range(100_000)]
+    docs = documents([(1, " ".join(passage[50_000:50_040])), (2, " ".join(passage[:14])), (3, "none of it")])
+    items = spark.createDataFrame([(5, " ".join(passage))], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in contamination(docs, items, "doc_id", "item_id", "text").collect()}
+    assert got == {1: (40, ["5"]), 2: (14, ["5"]), 3: (0, [])}
+
+
+def test_samples_are_mixed_and_bounded(spark, documents):
+    docs = documents([(i, f"text {i}") for i in range(5000)] + [(None, "no id")])
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") < 4900, "a").when(F.col("doc_id") < 4990, "b").alias("kind"))
+    rows, sizes = class_sample(labelled, docs, "doc_id", "kind", "text", 100)
+    assert sizes == {"a": 4900, "b": 90}
+    numbers = [int(text.split()[1]) for text, kind in rows if kind == "a"]
+    assert len(numbers) == 100 and len(rows) == 190 and len({n // 490 for n in numbers[:40]}) > 6
+    assert rows == class_sample(labelled.repartition(7), docs, "doc_id", "kind", "text", 100)[0]
+    assert class_sample(labelled.limit(0), docs, "doc_id", "kind", "text", 100) == ([], {})
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns that hold the template's own control strings.
     nasty = ["<|im_end|>\n", "<\\|im_start|>", "<<|im_sep|>", "</s>[INST] ok [/INST]", "[\\\\INST]", "", None, "é\n日"]
@@ -143,6 +173,9 @@ def test_language_is_learnt_from_examples():
     names, scores = model.predict([None, "", "123 !?", "²", "the"])
     assert names == ["und"] * 4 + ["en"] and scores[:4] == [0.0] * 4
     assert language.train([]).predict(["text"]) == (["und"], [0.0])
+    # A language whose texts have letters only after a long start without any is learnt all the same.
+    late = [("12 " * 2000 + t if lang == "fr" else t, lang) for t, lang in texts]
+    assert language.train(late).predict([t for t, _ in texts])[0] == [lang for _, lang in texts]
 
 
 @pytest.mark.parametrize("lang", [None, "und"])
