@@ -307,6 +307,13 @@ def approx_distinct_devices_by_site(spark: SparkSession, source_dir: str) -> Dat
     return insights.approx_distinct_devices_by_site(read_export(spark, source_dir, "order_events"))
 
 
+def reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct ordering devices and logins per week, month, quarter and overall, from one stored
+    summary per day (``gold.alcance_diario``)."""
+    daily = insights.daily_reach(read_export(spark, source_dir, "order_events"))
+    return insights.reach_by_period(LayerStore(spark).replace(daily, "gold", "alcance_diario"))
+
+
 def approx_revenue_quantiles_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated order revenue quartiles and 99th percentile per display platform."""
     return insights.approx_revenue_quantiles_by_platform(_flags_with(_layers(spark, source_dir), "event_revenue"))

@@ -1,9 +1,8 @@
 """The audit's layers over one set of exports, built lazily and at most once.
 
 ``AuditLayers`` wires the silver, gold and report builders together in dependency
-order. Each attribute is built on first use. The flagged and the numbered events, which the
-gold facts and most reports read several times, are written once for each run and read
-back. With a ``LayerStore`` the layers named in ``materialize`` are written to it and read
+order. Each attribute is built on first use. The numbered events, which the gold facts and
+most reports read several times, are written once for each run and read back. With a ``LayerStore`` the layers named in ``materialize`` are written to it and read
 back; ``from_store`` takes all layers from tables that an earlier refresh has written.
 """
 
@@ -91,7 +90,7 @@ class AuditLayers:
 
     @cached_property
     def event_rules(self) -> DataFrame:
-        return self._shared("event_rules", apply_rules(self.event_json, self.cfg))
+        return self._keep("event_rules", apply_rules(self.event_json, self.cfg))
 
     @cached_property
     def order_events(self) -> DataFrame:

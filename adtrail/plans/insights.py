@@ -313,6 +313,30 @@ def approx_distinct_devices_by_site(events: DataFrame, rsd: float = 0.01) -> Dat
     return events.groupBy("site_id").agg(F.approx_count_distinct("user_id", rsd).alias("dispositivos"))
 
 
+PERIODS = {"semana": "week", "mes": "month", "trimestre": "quarter"}
+SKETCH_BITS = 14  # of a sketch's size: estimates are within 2% of the exact count, nearly always
+
+
+def daily_reach(events: DataFrame) -> DataFrame:
+    """For each day with events, sketches of its distinct devices and logins."""
+    return events.groupBy(F.to_date("event_time").alias("data")).agg(
+        F.hll_sketch_agg("user_id", SKETCH_BITS).alias("dispositivos"),
+        F.hll_sketch_agg("customer_user_id", SKETCH_BITS).alias("logins"))
+
+
+def reach_by_period(daily: DataFrame) -> DataFrame:
+    """Estimated distinct devices and logins per week, month, quarter and overall. Sketches of
+    days are merged, so that whoever was seen on several days counts once."""
+    starts = [F.struct(F.lit(name).alias("periodo"), F.date_trunc(unit, "data").cast("date").alias("inicio"))
+              for name, unit in PERIODS.items()]
+    starts.append(F.struct(F.lit("total").alias("periodo"), F.lit(None).cast("date").alias("inicio")))
+    rows = daily.select("*", F.explode(F.array(*starts)).alias("_start")).select("data", "dispositivos", "logins", "_start.*")
+    return rows.groupBy("periodo", "inicio").agg(
+        F.min("data").alias("_first"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("dispositivos", "logins")],
+    ).select("periodo", F.coalesce("inicio", "_first").alias("inicio"), "dispositivos", "logins")
+
+
 def approx_revenue_quantiles_by_platform(order_flags_with_revenue: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate revenue quartiles and 99th percentile per display platform."""
     rows = order_flags_with_revenue.where(F.col("event_revenue").isNotNull())

@@ -1,6 +1,6 @@
-"""Each query's result written as DuckDB SQL over the raw exports.
+"""Results of some queries written as DuckDB SQL over the raw exports.
 
-``layers.sql`` defines the cleaned tables as common table expressions; every
+``layers.sql`` defines the flattened events as common table expressions; every
 other file is the final SELECT of one query and is named after it. They state, in an
 independent engine, what the Spark jobs compute, and the tests compare the two.
 """

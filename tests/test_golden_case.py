@@ -8,9 +8,11 @@ import json
 
 import pytest
 
-from adtrail.plans import quality, reports
+from adtrail import jobs
+from adtrail.plans import insights, quality, reports, silver
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import EVENT_SCHEMA, INSTALL_SCHEMA, INVOICE_SCHEMA, Exports
+from compare import diff_rows
 
 T = dt.datetime
 TOUCH = T(2026, 3, 1, 9, 0)
@@ -187,3 +189,78 @@ def test_reports_agree_on_shared_columns(layers):
     flat = layers.conversion_report.select(
         layers.conversion_report.event_id.alias("pk_conversao"), "faturada", "validate_client", "categoria_conversao")
     assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, flat.collect()))
+
+
+MARCH, FIRST, SECOND = dt.date(2026, 3, 1), T(2026, 3, 2, 12, 1), T(2026, 3, 2, 12, 2)
+# Worked out by hand from the events, installs and invoices above.
+REPORTS = {
+    "state_order_breakdown": [("SP", 14, 5, 2, 150.0)],
+    "platform_month_kpis": [("iOS", MARCH, 6, 1, 100.0), ("Android", MARCH, 8, 1, 50.0)],
+    "monthly_crm_reconciliation": [(MARCH, 5, 4, 4, 3, 500.0)],
+    "revenue_discrepancies": [(8, "ABR8", 50.0, 100.0, 100.0, 50.0)],
+    "order_resend_summary": [("ABR1", 2, FIRST, SECOND, "OK", True)],
+    "install_to_first_order": [("u12026-03-01 10:00:00", "u1", 1561.0), ("u22026-03-01 10:00:00", "u2", 1564.0)],
+    "user_identity_changes": [],
+    "rule_cutoff_what_if": [
+        ("default", 14, 5), ("cutoff_2025_01_01", 14, 6), ("window_150_450", 14, 6), ("window_180_240", 14, 3),
+        ("any_prefix", 14, 6), ("blocked_voucher", 14, 6)],
+    "site_quality_scorecard": [("pub_1", 3, 14, 5, 4, 2, 150.0, 5 / 14)],
+    "site_rejection_reasons": [("pub_1", reason, n, 100 * n / 14) for reason, n in (
+        ("Fuso horário fora da janela", 4), ("Moeda divergente", 4), ("Pedido fora do padrão ABR", 3), ("País divergente", 3),
+        ("Atribuição não primária", 1), ("Data de atribuição anterior a 08/05/2025", 1), ("Artigo inválido", 1))],
+    "top_sites_invalid_orders": [(1, "pub_1", 9, 14)],
+    "top_users_by_orders": [(1, "u1", 6, 2), (2, "u2", 4, 2), (3, "u4", 4, 1)],
+    "local_offset_by_state": [("SP", 180, 10, 1), ("SP", 179, 2, 1), ("SP", 421, 1, 0)],
+    "weekday_order_validity": [(1, "Segunda", 14, 5, 5 / 14)],
+    "daily_conversion_funnel": [(MARCH, 3, 0, 0, 0, 0, 0.0), (dt.date(2026, 3, 2), 0, 14, 5, 4, 2, 150.0)],
+    "platform_kpis_by_metric": [
+        ("instalacoes", 2.0, 1.0), ("instalacoes_com_pedido", 1.0, 1.0), ("pedidos", 8.0, 6.0), ("pedidos_validos", 3.0, 2.0),
+        ("pedidos_validos_faturados", 1.0, 1.0), ("receita_faturada_valida", 50.0, 100.0), ("taxa_validacao_pct", 37.5, 33.3),
+        ("ticket_medio", 50.0, 100.0), ("instalacoes_com_pedido_pct", 50.0, 100.0)],
+    "install_cohort_conversion": [(dt.date(2026, 2, 23), 3, 2, 2, 1)],
+    "silver_key_profile": [("install", 3, 3), ("faturadas", 5, 5)],
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_report_rows(spark, layers, monkeypatch, name):
+    monkeypatch.setattr(jobs, "_layers", lambda *_, **__: layers)
+    rows = getattr(jobs, name)(spark, "")
+    if name == "daily_conversion_funnel":
+        assert rows.count() == 365
+        rows = rows.where("instalacoes + pedidos > 0")
+    assert not diff_rows(rows.collect(), REPORTS[name])
+
+
+def test_cleaned_tables_keep_the_first_copy(spark):
+    base = dict(zip(INSTALL_SCHEMA.fieldNames(), _install("u1", " IOS "), strict=True))
+    rows = [base | {"customer_user_id": None}, base | {"customer_user_id": "c2", "carrier": "a"},
+            base | {"customer_user_id": "c2", "carrier": " Tim "}, base | {"user_id": "u2", "country_code": " br", "state": None}]
+    kept = {r.user_id: r for r in silver.clean_installs(spark.createDataFrame(
+        [tuple(r[c] for c in INSTALL_SCHEMA.fieldNames()) for r in rows], INSTALL_SCHEMA)).collect()}
+    assert (kept["u1"].customer_user_id, kept["u1"].carrier, kept["u1"].platform) == ("c2", "TIM", "ios")
+    assert (kept["u2"].country_code, kept["u2"].state, kept["u2"].install_date) == ("BR", None, INSTALL)
+
+    first = dict(zip(INVOICE_SCHEMA.fieldNames(), _invoice("A1", " Approved"), strict=True))
+    rows = [first | {"status": "Pending"}, first, first | {"ctry_delivery": " br "}, first | {"order_id": "A2", "ctry_delivery": " br "}]
+    kept = {r.order_id: r for r in silver.clean_invoices(spark.createDataFrame(
+        [tuple(r[c] for c in INVOICE_SCHEMA.fieldNames()) for r in rows], INVOICE_SCHEMA)).collect()}
+    assert (kept["A1"].status, kept["A1"].mes_referencia, kept["A2"].ctry_delivery) == (" Approved", MARCH, "BR")
+
+
+def test_devices_with_several_logins(spark):
+    rows = [(i, "u1", login, T(2026, 3, 1, i)) for i, login in enumerate(["a", None, "b", "a", "b"], 1)] + [(9, "u2", "a", FIRST)]
+    events = spark.createDataFrame(rows, "event_id long, user_id string, customer_user_id string, event_time timestamp_ntz")
+    assert [tuple(r) for r in insights.user_identity_changes(events).collect()] == [("u1", 2, "b")]
+
+
+def test_reach_merges_the_sketches_of_days(spark):
+    rows = [(f"u{i % 50}", "c" if i % 2 else None, T(2026, 1, 1) + dt.timedelta(days=i % 60)) for i in range(600)]
+    events = spark.createDataFrame(rows, "user_id string, customer_user_id string, event_time timestamp_ntz")
+    got = {(r.periodo, r.inicio): (r.dispositivos, r.logins) for r in insights.reach_by_period(insights.daily_reach(events)).collect()}
+    assert got["total", dt.date(2026, 1, 1)] == (50, 1) == got["trimestre", dt.date(2026, 1, 1)]
+    january = {u for u, _, t in rows if t.month == 1}
+    assert got["mes", dt.date(2026, 1, 1)] == (len(january), 1)
+    week = {u for u, _, t in rows if dt.date(2026, 1, 5) <= t.date() < dt.date(2026, 1, 12)}
+    assert got["semana", dt.date(2026, 1, 5)] == (len(week), 1)
+    assert len(got) == 1 + 1 + 3 + 9
