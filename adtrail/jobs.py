@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import attribution, deliveries, insights, models, quality, refresh, reports
+from adtrail.plans import attribution, deliveries, insights, models, quality, refresh, releases, reports
 from adtrail.operators import shaping
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
@@ -440,6 +440,13 @@ def campaign_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFr
     return deliveries.take_in_months(spark, _raw_exports(spark, source_dir), store)
 
 
+def audit_release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the order audit month by month; list published orders whose CRM outcome has changed."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    store = LayerStore(spark, f"{warehouse_dir(spark)}/releases/{tag}")
+    return releases.release_changes(releases.publish_releases(spark, read_exports(spark, source_dir), store))
+
+
 def silver_layer_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and store the silver layer; account for every export row."""
     return refresh.refresh_silver(spark, read_exports(spark, source_dir), LayerStore(spark))
