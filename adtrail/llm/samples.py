@@ -48,7 +48,8 @@ def class_sample(labelled: DataFrame, docs: DataFrame, key: str, label: str, tex
     counts = known.groupBy("_label").agg(F.count(F.lit(1)).alias("_size"))
     sizes = dict(counts.collect())
     enough = F.lit(float(1 << 63)) * (2 * per_class + 100) / F.col("_size")
-    thinned = known.join(counts, "_label").where(F.col("_draw") <= enough)
+    # One row a class, as in ``sizes``; without the broadcast, all keys of a large class would meet in one task.
+    thinned = known.join(F.broadcast(counts), "_label").where(F.col("_draw") <= enough)
     place = F.row_number().over(Window.partitionBy("_label").orderBy("_draw", "_key"))
     picked = thinned.withColumn("_place", place).where(F.col("_place") <= per_class)
     # At most per_class keys a class, so this side always fits a broadcast.
