@@ -7,7 +7,8 @@ every stage's result as Parquet and reads it again for the next one, so a stoppe
 repeats earlier work. All stages but the last return the columns of ``documents``.
 
 Every stage accepts empty tables, null and empty texts. Documents without an id are never
-compared with others, and stay.
+compared with others, and stay. Ids should be unique: documents that share one are kept or
+dropped together.
 """
 
 from __future__ import annotations
