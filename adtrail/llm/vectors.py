@@ -7,7 +7,8 @@ intervals are split into ever shorter ones, leaving out those whose boxes in the
 more than epsilon apart. What remains is compared exactly, in double precision.
 
 The upper levels of that recursion are joins of small tables of boxes, the lower ones run in
-tasks that each compare two intervals of bounded size. A task returns one row for each linked
+tasks that each compare two long intervals of bounded size. Each such pair is sent its vectors
+once, so the longer the intervals, the less is sent. A task returns one row for each linked
 vector (how many links, and the least vector it is connected with), never pairs. Exact copies
 are joined beforehand and count as often as they occur.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,12 @@ from adtrail.operators.graph import star_components
 from adtrail.session import reliable_checkpoint
 
 AXES = 6  # leading principal axes of the grid
-INTERVAL = 2048  # vectors of an interval
+PIECE = 2048  # vectors that a task puts in one row while it cuts up its part of the sequence
+INTERVAL_BYTES = 8 << 20  # vectors of an interval, which is made of neighbouring pieces
 LEAF = 256  # vectors of the shortest intervals, which are compared outright
 FAN = 16  # shorter intervals that one of the next level holds
 SLACK = 1e-6  # added to epsilon for rounding
-INTERVALS = ("part long, number long, size int, low array<double>, high array<double>, "
-             "nodes binary, weights binary, vectors binary, cells binary")
+CONTENT = "size int, low array<double>, high array<double>, nodes binary, weights binary, vectors binary, cells binary"
 
 
 def _usable(vector: str) -> Column:
@@ -81,8 +83,9 @@ def _principal_axes(copies: DataFrame) -> dict[int, np.ndarray]:
     return {size: np.linalg.eigh(total)[1][:, ::-1][:, :AXES] for size, total in axes.items()}
 
 
-def _intervals(copies: DataFrame, axes: dict[int, np.ndarray], epsilon: float) -> DataFrame:
-    """Rows of INTERVAL vectors in grid order, with their boxes."""
+def _pieces(copies: DataFrame, axes: dict[int, np.ndarray], epsilon: float) -> DataFrame:
+    """Rows of up to PIECE vectors in grid order, with their boxes. ``start`` counts the
+    vectors of the same length that the same task has put in earlier rows."""
     @F.arrow_udf("array<long>")
     def cell(vectors: pa.Array) -> pa.Array:
         cells = np.empty(len(vectors), object)
@@ -93,48 +96,62 @@ def _intervals(copies: DataFrame, axes: dict[int, np.ndarray], epsilon: float) -
         return pa.array(cells, pa.list_(pa.int64()))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = 0
         part = TaskContext.get().partitionId()
         held: dict[int, list] = {}
+        done: dict[int, int] = {}
 
-        def interval(size: int) -> pa.RecordBatch:
-            nonlocal number
+        def piece(size: int) -> pa.RecordBatch:
             nodes, weights, unit = map(np.concatenate, zip(*held.pop(size)))
             places = unit @ axes[size]
-            row = {"part": part, "number": number, "size": size, "low": places.min(axis=0).tolist(),
+            start = done.get(size, 0)
+            done[size] = start + len(nodes)
+            row = {"part": part, "start": start, "length": len(nodes), "size": size, "low": places.min(axis=0).tolist(),
                    "high": places.max(axis=0).tolist(), "nodes": nodes.tobytes(), "weights": weights.tobytes(),
                    "vectors": unit.tobytes(), "cells": places.tobytes()}
-            number += 1
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
             nodes, weights = batch.column("node").to_numpy(), batch.column("weight").to_numpy()
             for size, rows, unit in _by_size(batch):
-                for i in range(0, len(rows), INTERVAL):
-                    some = rows[i:i + INTERVAL]
-                    held.setdefault(size, []).append((nodes[some], weights[some], unit[i:i + INTERVAL]))
-                    if sum(len(x[0]) for x in held[size]) >= INTERVAL:
-                        yield interval(size)
+                for i in range(0, len(rows), PIECE):
+                    some = rows[i:i + PIECE]
+                    held.setdefault(size, []).append((nodes[some], weights[some], unit[i:i + PIECE]))
+                    if sum(len(x[0]) for x in held[size]) >= PIECE:
+                        yield piece(size)
         for size in list(held):
-            yield interval(size)
+            yield piece(size)
 
     numbers = pa.list_(pa.float64())
-    schema = pa.schema([("part", pa.int64()), ("number", pa.int64()), ("size", pa.int32()), ("low", numbers),
+    schema = pa.schema([("part", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("size", pa.int32()), ("low", numbers),
                         ("high", numbers), *[(c, pa.binary()) for c in ("nodes", "weights", "vectors", "cells")]])
     ordered = copies.withColumn("cell", cell("vector")).withColumn("length", F.size("vector"))
     ordered = ordered.repartitionByRange("length", "cell", "node").sortWithinPartitions("length", "cell", "node")
-    return ordered.select("node", "weight", "vector").mapInArrow(cut, INTERVALS)
-
-
-def _numbered(intervals: DataFrame) -> tuple[DataFrame, int]:
-    """Intervals with their place in the whole sequence, and how many there are."""
-    counts = dict(intervals.groupBy("part").count().collect())  # one number for each partition
-    before, total = [], 0
-    for part in range(max(counts, default=-1) + 1):
-        before.append(total)
-        total += counts.get(part, 0)
-    offset = F.get(F.array(*map(F.lit, before or [0])), F.col("part").cast("int"))
-    return intervals.withColumn("place", F.col("number") + offset), total
+    return ordered.select("node", "weight", "vector").mapInArrow(cut, f"part long, start long, length long, {CONTENT}")
+
+
+def _intervals(pieces: DataFrame) -> tuple[DataFrame, int]:
+    """Neighbouring pieces joined to intervals of about INTERVAL_BYTES, each with its place in
+    the whole sequence, and how many places there are."""
+    counts = pieces.groupBy("size", "part").agg(F.sum("length")).collect()  # a row or two for each partition
+    offsets, total = [], 0
+    for size, parts in groupby(sorted(counts), key=lambda row: row[0]):
+        before, length = 0, max(PIECE, INTERVAL_BYTES // (8 * size))
+        for _, part, rows in parts:
+            offsets.append((size, part, before, length, total))
+            before += rows
+        total += -(-before // length)
+
+    def merged(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda row: (row["part"], row["start"]))
+        whole = {"place": rows[0]["place"], "size": rows[0]["size"], "low": np.min([r["low"] for r in rows], axis=0).tolist(),
+                 "high": np.max([r["high"] for r in rows], axis=0).tolist()}
+        whole |= {name: b"".join(r[name] for r in rows) for name in ("nodes", "weights", "vectors", "cells")}
+        return pa.Table.from_pylist([whole], schema=pa.schema([table.schema.field(name) for name in whole]))
+
+    known = pieces.sparkSession.createDataFrame(offsets, "size int, part long, before long, interval long, first long")
+    placed = pieces.join(F.broadcast(known), ["size", "part"]).withColumn(
+        "place", F.col("first") + F.floor((F.col("before") + F.col("start")) / F.col("interval")))
+    return placed.drop("before", "interval", "first").groupBy("place").applyInArrow(merged, f"place long, {CONTENT}"), total
 
 
 def _close_pairs(intervals: DataFrame, total: int, epsilon: float) -> DataFrame:
@@ -219,21 +236,21 @@ class _Comparison:
         return slice(middle, whole.stop) if which else slice(whole.start, middle)
 
 
-def _compare(batches: Iterable[pa.RecordBatch], cosine: float, epsilon: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-            sides = ("a",) if row["a"] == row["b"] else ("a", "b")
-            nodes, weights = (np.concatenate([np.frombuffer(row[f"{s}_{c}"], np.int64) for s in sides]) for c in ("nodes", "weights"))
-            vectors, cells = (np.concatenate([np.frombuffer(row[f"{s}_{c}"]).reshape(len(row[f"{s}_nodes"]) // 8, -1) for s in sides])
-                              for c in ("vectors", "cells"))
-            found = _Comparison(vectors, cells, weights, cosine, epsilon)
-            cut = len(row["a_nodes"]) // 8
-            found.join(slice(0, cut), slice(0, cut) if len(sides) == 1 else slice(cut, len(nodes)))
-            linked = found.links > 0
-            least = np.full(len(nodes), np.iinfo(np.int64).max)
-            np.minimum.at(least, found.roots, nodes)
-            yield pa.record_batch({"node": nodes[linked], "links": found.links[linked], "least": least[found.roots][linked]})
+def _compare(intervals: pa.Table, cosine: float, epsilon: float) -> pa.Table:
+    """Links between the vectors of two intervals, or within the one given."""
+    def content(name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(value.as_buffer(), kind) for value in intervals.column(name)]
+
+    parts = content("nodes", np.int64)
+    nodes, weights = np.concatenate(parts), np.concatenate(content("weights", np.int64))
+    vectors, cells = (np.concatenate(content(name, np.float64)).reshape(len(nodes), -1) for name in ("vectors", "cells"))
+    found = _Comparison(vectors, cells, weights, cosine, epsilon)
+    first = slice(0, len(parts[0]))
+    found.join(first, first if len(parts) == 1 else slice(first.stop, len(nodes)))
+    linked = found.links > 0
+    least = np.full(len(nodes), np.iinfo(np.int64).max)
+    np.minimum.at(least, found.roots, nodes)
+    return pa.table({"node": nodes[linked], "links": found.links[linked], "least": least[found.roots][linked]})
 
 
 def near_vectors(table: DataFrame, key: str, vector: str, cosine: float) -> DataFrame:
@@ -251,13 +268,13 @@ def near_vectors(table: DataFrame, key: str, vector: str, cosine: float) -> Data
     rows = table.select(F.col(key).cast("long").alias("key"), F.when(compared, F.col(vector)).alias("vector"))
     copies = reliable_checkpoint(rows.where(F.col("vector").isNotNull()).groupBy("vector").agg(
         F.min("key").alias("node"), F.count(F.lit(1)).alias("weight")))
-    intervals, total = _numbered(reliable_checkpoint(_intervals(copies, _principal_axes(copies), epsilon)))
+    intervals, total = _intervals(reliable_checkpoint(_pieces(copies, _principal_axes(copies), epsilon)))
+    intervals = reliable_checkpoint(intervals)
     pairs = _close_pairs(intervals, total, epsilon)
-    content = ("nodes", "weights", "vectors", "cells")
-    for side in ("a", "b"):
-        pairs = pairs.join(intervals.select(F.col("place").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in content]), side)
-    linked = reliable_checkpoint(pairs.mapInArrow(
-        lambda batches: _compare(batches, cosine, epsilon), "node long, links long, least long"))
+    sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("place"))
+    content = intervals.select("place", "nodes", "weights", "vectors", "cells")
+    linked = reliable_checkpoint(sides.join(content, "place").groupBy("a", "b").applyInArrow(
+        lambda table: _compare(table, cosine, epsilon), "node long, links long, least long"))
     groups = star_components(linked, "node", "least").withColumnRenamed("node", "_node")
     counts = linked.groupBy(F.col("node").alias("_linked")).agg(F.sum("links").alias("links"))
     found = (copies.join(counts, F.col("node") == F.col("_linked"), "left").join(groups, F.col("node") == F.col("_node"), "left")

@@ -90,7 +90,8 @@ def test_fingerprints_within_the_distance_are_grouped(spark, monkeypatch, portio
 
 
 def test_vectors_are_linked_by_cosine(spark, monkeypatch):
-    monkeypatch.setattr("adtrail.llm.vectors.INTERVAL", 16)
+    monkeypatch.setattr("adtrail.llm.vectors.PIECE", 8)
+    monkeypatch.setattr("adtrail.llm.vectors.INTERVAL_BYTES", 1024)
     monkeypatch.setattr("adtrail.llm.vectors.LEAF", 4)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(8, 6))
@@ -111,7 +112,8 @@ def test_vectors_are_linked_by_cosine(spark, monkeypatch):
 
 
 def test_vectors_of_several_lengths_are_all_compared(spark, monkeypatch):
-    monkeypatch.setattr("adtrail.llm.vectors.INTERVAL", 4)
+    monkeypatch.setattr("adtrail.llm.vectors.PIECE", 4)
+    monkeypatch.setattr("adtrail.llm.vectors.INTERVAL_BYTES", 0)
     monkeypatch.setattr("adtrail.llm.vectors.FAN", 2)
     rng = np.random.default_rng(3)
     vectors = [rng.normal(size=size).tolist() for size in (2, 3, 5, 8) for _ in range(20)]
