@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.config import AuditConfig, DEFAULT_CONFIG
-from adtrail.plans import attribution, deliveries, insights, models, quality, refresh, releases, reports
+from adtrail.plans import attribution, deliveries, drift, insights, models, quality, refresh, releases, reports
 from adtrail.operators import shaping
 from adtrail.plans.audit import AuditLayers
 from adtrail.sources.exports import read_export, read_exports
@@ -314,6 +315,13 @@ def reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.reach_by_period(LayerStore(spark).replace(daily, "gold", "alcance_diario"))
 
 
+def export_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month of the three exports compared with all earlier months, column by column."""
+    months = {"app_installs": "install_time", "order_events": "event_time", "crm_invoices": "month"}
+    return reduce(DataFrame.unionByName, [
+        drift.export_drift(read_export(spark, source_dir, name), name, month) for name, month in months.items()])
+
+
 def approx_revenue_quantiles_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated order revenue quartiles and 99th percentile per display platform."""
     return insights.approx_revenue_quantiles_by_platform(_flags_with(_layers(spark, source_dir), "event_revenue"))

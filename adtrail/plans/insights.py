@@ -357,13 +357,13 @@ def approx_time_gap_quantiles(event_rules: DataFrame, accuracy: int = 10000) ->
 
 def event_previews(events: DataFrame, n: int = 5) -> DataFrame:
     """``n`` rows of the raw event export (payload NULL or a JSON object), with the
-    payload's order id and local time text. The earliest events are shown."""
+    payload's order id and local time text. Which rows is open, so that only a few are read."""
     parsed = events.withColumn("_p", parse_payload("event_value")).where(payload_is_readable("event_value", "_p"))
     return parsed.select(
         "user_id", "event_time", "event_value",
         payload_field("_p", "af_order_id").alias("af_order_id"),
         payload_field("_p", "time::local").alias("time_local_text"),
-    ).orderBy("event_time", "user_id", "event_value").limit(n)
+    ).limit(n)
 
 
 # Alternative rule settings recounted by ``rule_cutoff_what_if`` beside the default.

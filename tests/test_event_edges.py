@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.payload import parse_payload, quarantine_reason
 from adtrail.operators.graph import connected_components
 from adtrail.plans.gold import RepeatedInstallError, check_single_install
+from adtrail.plans.insights import event_previews
 from adtrail.sources.exports import EVENT_SCHEMA
 from adtrail.streaming import jobs as streaming
 
@@ -22,6 +23,19 @@ def test_text_after_the_object_is_not_a_payload(spark):
     assert got == rows
 
 
+def test_previews_show_readable_events(spark):
+    # Made up for the test: every third payload is cut off.
+    payloads = ['{"af_order_id":"ABR%d","time::local":"2026-05-01 10:00:00"}' % i if i % 3 else '{"af_or' for i in range(30)]
+    rows = [(f"u{i}", p) for i, p in enumerate(payloads)]
+    events = spark.createDataFrame(rows, "user_id string, event_value string").withColumn("event_time", F.lit(None).cast("timestamp_ntz"))
+    got = event_previews(events).collect()
+    assert len({r.user_id for r in got}) == 5
+    for row in got:
+        number = int(row.user_id[1:])
+        assert (row.event_value, row.af_order_id, row.time_local_text) == (payloads[number], f"ABR{number}", "2026-05-01 10:00:00")
+    assert event_previews(events.limit(2)).count() == 1
+
+
 def test_a_late_event_moves_its_order_to_the_earlier_day(spark, tmp_path):
     def event(day):
         values = dict(user_id="u", event_time=dt.datetime(2026, 5, day, 12), event_name="af_purchase",
