@@ -94,7 +94,7 @@ class AuditLayers:
 
     @cached_property
     def order_events(self) -> DataFrame:
-        return self._shared("order_events", silver.order_events(self.event_rules, self.cfg))
+        return self._shared("order_events", silver.order_events(self.event_rules, self.cfg, self.exports.events.count()))
 
     @cached_property
     def first_events(self) -> DataFrame:

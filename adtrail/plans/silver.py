@@ -144,16 +144,18 @@ def rule_events(events: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFra
     return apply_rules(flatten_events(events), cfg)
 
 
-def order_events(event_rules: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+def order_events(event_rules: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG, rows: int | None = None) -> DataFrame:
     """Prepend ``event_id`` and append ``validate_event``, ``clean_event`` and ``order_event_seq``.
 
     ``event_id`` numbers all rows 1..n by (event_time, user_id, af_order_id), NULLs last.
     ``order_event_seq`` ranks an order's events by time (ties by event id); each event
-    without an order id is its own order and gets 1.
+    without an order id is its own order and gets 1. ``rows`` is an upper bound of the number
+    of events, such as that of the export; with one, small tables need no search for crowded keys.
     """
-    numbered = global_sequence(event_rules, EVENT_ORDER, EVENT_TIEBREAK, id_col="event_id")
+    numbered = global_sequence(event_rules, EVENT_ORDER, EVENT_TIEBREAK, id_col="event_id", rows=rows)
     verdicts = numbered.withColumns({"validate_event": validate_event(cfg), "clean_event": clean_event(cfg)})
-    return occurrence_seq(verdicts, "af_order_id", ["event_time", "event_id"], "order_event_seq", spread_by="event_id")
+    return occurrence_seq(verdicts, "af_order_id", ["event_time", "event_id"], "order_event_seq", spread_by="event_id",
+                          rows=rows)
 
 
 def first_events(order_events_df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from adtrail.operators import sequence
 from adtrail.operators.dedup import dedup_by_key, latest_per_key
 from adtrail.operators.joins import exists_flag, left_join_nullable_key
 from adtrail.operators.sequence import global_sequence, occurrence_seq
@@ -58,7 +59,9 @@ def test_latest_per_key(spark):
     assert got == {"a": "z", "b": "v"}
 
 
-def test_global_sequence_matches_sorted_order(spark):
+@pytest.mark.parametrize("crowded", [sequence.CROWDED, 3])
+def test_global_sequence_matches_sorted_order(spark, monkeypatch, crowded):
+    monkeypatch.setattr(sequence, "CROWDED", crowded)
     rows = _rows(500)
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
     got = global_sequence(df, ["ts", "k"], ["s", "n"], id_col="id").collect()
@@ -76,6 +79,21 @@ def test_occurrence_seq_numbers_each_key_and_gives_null_keys_one(spark):
     assert got == {0: 2, 1: 1, 2: 1, 3: 1, 4: 1, 5: 3}
 
 
+def test_a_crowded_key_is_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "CROWDED", 50)
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["hot", "hot", "warm", None, f"k{i % 40}"]), None if i % 9 == 0 else T0 + dt.timedelta(minutes=rnd.randrange(99)))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, k string, ts timestamp_ntz").repartition(5)
+    expected = {}
+    for key in {k for _, k, _ in rows}:
+        ordered = sorted((r for r in rows if r[1] == key), key=lambda r: (_sort_key(r[2]) if r[2] else (True, T0), r[0]))
+        expected |= {r[0]: 1 if key is None else place for place, r in enumerate(ordered, 1)}
+    got = occurrence_seq(df, "k", ["ts", "id"], "seq", spread_by="id")
+    assert got.columns == [*df.columns, "seq"]
+    assert {r.id: r.seq for r in got.collect()} == expected
+
+
 def test_left_join_nullable_key_equals_plain_left_join(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "z")], "id long, k string")
     right = spark.createDataFrame([("a", 10), ("a", 11), ("b", 20), (None, 99)], "rk string, v int")
