@@ -1,6 +1,7 @@
 """Identity clusters against a union-find, and the approval model's held-out accuracy."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adtrail import jobs
@@ -73,3 +74,10 @@ def test_model_scores_after_bronze_load_in_same_session(spark):
     folder = sf_dir("sf0.001")
     jobs.bronze_load_audit(spark, folder).collect()
     assert jobs.order_approval_model(spark, folder).count() > 0
+
+
+def test_model_scores_after_an_observed_query_in_same_session(spark):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count(F.lit(1)).alias("n")).collect()
+    assert observation.get == {"n": 3}
+    assert len(jobs.order_approval_model(spark, sf_dir("sf0.001")).collect()) > 0
