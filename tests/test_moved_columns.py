@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from adtrail.plans import gold, silver
+from adtrail.plans import gold, releases, silver
 from adtrail.plans.audit import AuditLayers
 from compare import diff_rows
 from conftest import sf_dir
@@ -50,3 +50,11 @@ def test_a_whole_fact_moves_each_event_once(spark):
     whole = gold.conversion_fact(*inputs, whole=True)
     assert _joins_of_payload(whole) == 2 < _joins_of_payload(gold.conversion_fact(*inputs))
     assert not diff_rows(whole.collect(), gold.conversion_fact(*inputs).collect())
+
+
+def test_a_release_needs_no_join_of_its_own(spark):
+    exports = AuditLayers.from_dir(spark, sf_dir("sf0.001"))
+    orders = releases._orders_with_history(exports.first_events, exports.exports.invoices)
+    report = gold.reconciled(releases._as_of("2026-06-01", orders))
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert report.where("faturada = 'Yes'").count() > 0

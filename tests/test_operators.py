@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtrail.operators import sequence
-from adtrail.operators.dedup import dedup_by_key, latest_per_key
+from adtrail.operators.dedup import dedup_by_key, first_so_far, latest_per_key
 from adtrail.operators.joins import exists_flag, left_join_nullable_key
 from adtrail.operators.sequence import global_sequence, occurrence_seq
 from adtrail.operators.sessions import sessionize
@@ -94,6 +94,17 @@ def test_a_crowded_key_is_numbered_in_parts(spark, monkeypatch):
     assert {r.id: r.seq for r in got.collect()} == expected
 
 
+def test_first_so_far_keeps_what_deduplication_keeps_of_the_rows_until_then(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice("abc"), rnd.choice([None, "x", "y", "z"]), rnd.choice([None, 1, 2]), f"2026-0{rnd.randint(1, 6)}") for _ in range(40)]
+    df = spark.createDataFrame(rows, "k string, s string, n int, step string")
+    got = first_so_far(df, "k", "step").collect()
+    assert len(got) == len({(r[0], r[3]) for r in rows})
+    for row in got:
+        upto = [r for r in rows if r[0] == row.k and r[3] <= row.step]
+        assert (row.s, row.n) == min((r[1:3] for r in upto), key=lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or 0))
+
+
 def test_left_join_nullable_key_equals_plain_left_join(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "z")], "id long, k string")
     right = spark.createDataFrame([("a", 10), ("a", 11), ("b", 20), (None, 99)], "rk string, v int")
