@@ -93,7 +93,14 @@ class KeyedStore:
     def current(self) -> DataFrame | None:
         """The table with its internal batch column, or None before the first batch."""
         rows = self._all_rows()
-        return None if rows is None else self._pick(rows)
+        return rows if rows is None or self._from_one_write() else self._pick(rows)
+
+    def _from_one_write(self) -> bool:
+        """Whether readers need one batch or base alone. It has one row for each key already."""
+        upto = self._folded_upto()
+        files = self.spark.read.parquet(self._batches).inputFiles() if path_exists(self.spark, self._batches) else []
+        batches = {int(f.rpartition("/batch=")[2].partition("/")[0]) for f in files}
+        return sum(upto is None or batch > upto for batch in batches) + (upto is not None) == 1
 
     def read(self) -> DataFrame | None:
         cur = self.current()

@@ -170,3 +170,20 @@ def test_keyed_store_matches_direct_pick_with_compaction(spark, keep):
             last.update(batch_pick)
         expected = sorted(last.values())
     assert got == expected
+
+
+def test_a_keyed_store_of_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    from adtrail.sources.snapshots import KeyedStore
+
+    store = KeyedStore(spark, str(tmp_path), ["k"], ["o"])
+
+    def read():
+        rows = store.read()
+        return sorted(map(tuple, rows.collect())), "Aggregate" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+    store.upsert(spark.createDataFrame([("a", 2), ("a", 3), ("b", 5)], "k string, o int"), 0)
+    assert read() == ([("a", 2), ("b", 5)], False)
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 6)], "k string, o int"), 1)
+    assert read() == ([("a", 1), ("b", 5)], True)
+    store.compact()
+    assert read() == ([("a", 1), ("b", 5)], False)
