@@ -21,8 +21,8 @@ def test_core_jobs_run_no_python(spark, name):
 
 
 def test_events_are_numbered_by_minute(spark):
-    events = jobs._layers(spark, sf_dir("sf0.001")).event_rules
-    plan = silver.order_events(events)._jdf.queryExecution().executedPlan().toString().lower()
+    events = jobs._layers(spark, sf_dir("sf0.001")).event_rules.selectExpr("*", "monotonically_increasing_id() AS _row")
+    plan = silver.event_numbers(events)._jdf.queryExecution().executedPlan().toString().lower()
     assert "hashpartitioning(_seq_minute" in plan
 
 
