@@ -3,10 +3,10 @@
 A text is cut into pre-tokens (words with the space before them, numbers, punctuation,
 white space), and each becomes ids on its own. Lookup has two tiers. A minimal perfect
 hash over the vocabulary (as many slots as tokens, no collisions) resolves a pre-token
-that is a token as a whole. Any other is merged from its bytes: they form a linked list,
-and a heap yields the adjacent pair with the lowest rank, the leftmost first, until no
-pair is in the vocabulary. That takes n log n steps, so a megabyte without a space is no
-trouble.
+that is a token as a whole. Any other is merged from its bytes, always the adjacent pair with
+the lowest rank, the leftmost first, until no pair is in the vocabulary. In a short pre-token
+that pair is looked for among all. In a long one the bytes form a linked list and a heap yields
+it. That takes n log n steps, so a megabyte without a space is no trouble.
 
 Ids travel as packed little-endian unsigned 32-bit integers in a binary column. Null texts
 are encoded like empty ones, to no ids. Decoding gives back exactly the text's UTF-8 bytes.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 import sys
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 
 KEPT_PIECES = 180_000  # pre-tokens whose ids a worker process remembers, in each of two generations
 KEPT_LENGTH = 64  # longest pre-token remembered, in characters
+SHORT_BYTES = 48  # longest pre-token that is merged without a heap
+NO_RANK = 1 << 62
 ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 MIXER = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
@@ -120,6 +123,26 @@ class TokenTable:
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a piece, merged from single bytes by rank."""
+    return merge_short(piece, ranks) if len(piece) <= SHORT_BYTES else merge_long(piece, ranks)
+
+
+def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge_bytes`` in time that grows with the square of the length."""
+    rank_of = ranks.get
+    cuts = list(range(len(piece) + 1))
+    pairs = [rank_of(piece[i:i + 2], NO_RANK) for i in cuts[:-2]]  # ranks of neighbouring parts
+    while pairs and (rank := min(pairs)) < NO_RANK:
+        i = pairs.index(rank)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank_of(piece[cuts[i]:cuts[i + 2]], NO_RANK)
+        if i:
+            pairs[i - 1] = rank_of(piece[cuts[i - 1]:cuts[i + 1]], NO_RANK)
+    return [ranks[piece[start:end]] for start, end in zip(cuts, cuts[1:])]
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge_bytes`` in n log n steps."""
     size = len(piece)
     rank_of = ranks.get
     after = list(range(1, size + 1))  # where the part that starts at each byte ends
@@ -167,8 +190,8 @@ class _Pieces(dict):
         if packed is None:
             data = piece.encode("utf-8", "replace")
             whole = self.table.find(data)
-            packed = (whole.to_bytes(4, "little") if whole >= 0
-                      else np.array(merge_bytes(data, self.ranks), "<u4").tobytes())
+            ids = [whole] if whole >= 0 else merge_bytes(data, self.ranks)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= KEPT_LENGTH:
             self[piece] = packed
         return packed

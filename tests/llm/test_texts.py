@@ -43,6 +43,15 @@ def test_tokens_equal_those_of_a_public_tokenizer(spark, documents, tokenizer_fi
         assert bytes(r.back).decode() == (r.text or "")
 
 
+def test_short_pieces_are_merged_without_a_heap_to_the_same_ids(tokenizer_file):
+    table = tokens.Tokenizer.from_file(tokenizer_file).table
+    ranks = dict(zip(table.tokens, table.ids, strict=True))
+    rnd = random.Random(2)
+    for size in [*range(1, 30), tokens.SHORT_BYTES, tokens.SHORT_BYTES + 1] * 20:
+        piece = bytes(rnd.choices(b"aaeinst \xc3\xa9", k=size))
+        assert tokens.merge_short(piece, ranks) == tokens.merge_long(piece, ranks) == tokens.merge_bytes(piece, ranks)
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, documents):
     rnd = random.Random(8)
 
