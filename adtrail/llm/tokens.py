@@ -25,7 +25,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 KEPT_PIECES = 180_000  # pre-tokens whose ids a worker process remembers, in each of two generations
@@ -51,7 +52,8 @@ def splitter(astral: bool) -> re.Pattern:
     below U+10000, which is enough for most texts; ``astral`` adds the rest.
     """
     last = sys.maxunicode if astral else 0xFFFF
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, last + 1)]))
+    codes = np.arange(last + 1, dtype="<u4")
+    every = codes[(codes < 0xD800) | (codes > 0xDFFF)].tobytes().decode("utf-32-le")
 
     def ranges(property_: str) -> str:
         runs = (m.group() for m in regex.finditer(property_ + "+", every))
@@ -201,19 +203,6 @@ class _Pieces(dict):
         return _Pieces(self.table, self.ranks, self)
 
 
-_LATEST: list[_Pieces] = []
-
-
-def _pieces(table: TokenTable) -> _Pieces:
-    """The pieces this process has met with the same vocabulary, in earlier tasks too."""
-    if not _LATEST or (_LATEST[0].table is not table and (
-            _LATEST[0].table.shifts != table.shifts or _LATEST[0].table.tokens != table.tokens)):
-        _LATEST[:] = [_Pieces(table, dict(zip(table.tokens, table.ids, strict=True)))]
-    elif len(_LATEST[0]) > KEPT_PIECES:
-        _LATEST[0] = _LATEST[0].successor()
-    return _LATEST[0]
-
-
 class Tokenizer:
     """Encodes and decodes with the ranks of a vocabulary, which must hold all single bytes."""
 
@@ -233,9 +222,10 @@ class Tokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text."""
-        if self._pieces is None or len(self._pieces) > KEPT_PIECES:
-            self._pieces = _pieces(self.table)
-            self.table = self._pieces.table
+        if self._pieces is None:
+            self._pieces = _Pieces(self.table, dict(zip(self.table.tokens, self.table.ids, strict=True)))
+        elif len(self._pieces) > KEPT_PIECES:
+            self._pieces = self._pieces.successor()
         return b"".join(map(self._pieces.__getitem__, split(text or "")))
 
     def decode(self, packed: bytes) -> bytes:
@@ -247,21 +237,31 @@ class Tokenizer:
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+def _for_workers(tokenizer: Tokenizer) -> Broadcast[Tokenizer]:
+    """The tokenizer as a broadcast variable. A worker process keeps it, with the pieces it remembers,
+    through all tasks of a query, and gives that memory back once it serves another query."""
+    return SparkSession.active().sparkContext.broadcast(tokenizer)
+
+
 def encode_text(text: Column, tokenizer: Tokenizer) -> Column:
     """Binary column with the packed ids of each whole text."""
+    shared = _for_workers(tokenizer)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.encode(x.as_py()) for x in texts], pa.binary())
+        encoded = shared.value.encode
+        return pa.array([encoded(x.as_py()) for x in texts], pa.binary())
 
     return encode(text)
 
 
 def decode_ids(ids: Column, tokenizer: Tokenizer) -> Column:
     """Binary column with the UTF-8 text that packed ids stand for; null ids give null."""
+    shared = _for_workers(tokenizer)
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        return pa.array([None if (x := p.as_py()) is None else tokenizer.decode(x) for p in packed], pa.binary())
+        decoded = shared.value.decode
+        return pa.array([None if (x := p.as_py()) is None else decoded(x) for p in packed], pa.binary())
 
     return decode(ids)

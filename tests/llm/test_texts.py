@@ -1,10 +1,12 @@
 """Tokens, licenses, chat formatting, benchmark passages and classifiers on small tables."""
 
+import gc
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -52,6 +54,17 @@ def test_short_pieces_are_merged_without_a_heap_to_the_same_ids(tokenizer_file):
         assert tokens.merge_short(piece, ranks) == tokens.merge_long(piece, ranks) == tokens.merge_bytes(piece, ranks)
 
 
+def test_workers_forget_pieces_once_they_serve_another_query(spark, documents, tokenizer_file):
+    @F.arrow_udf("long")
+    def remembered(ids: pa.Array) -> pa.Array:
+        gc.collect()
+        return pa.array([sum(type(o).__name__ == "_Pieces" for o in gc.get_objects())] * len(ids), pa.int64())
+
+    rows = documents([(1, "some words")]).coalesce(1)
+    assert rows.select(tokens.encode_text(F.col("text"), tokens.Tokenizer.from_file(tokenizer_file))).first()[0]
+    assert rows.select(remembered("doc_id")).first()[0] == 0
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, documents):
     rnd = random.Random(8)
 
