@@ -61,8 +61,8 @@ def test_workers_forget_pieces_once_they_serve_another_query(spark, documents, t
         return pa.array([sum(type(o).__name__ == "_Pieces" for o in gc.get_objects())] * len(ids), pa.int64())
 
     rows = documents([(1, "some words")]).coalesce(1)
-    assert rows.select(tokens.encode_text(F.col("text"), tokens.Tokenizer.from_file(tokenizer_file))).first()[0]
-    assert rows.select(remembered("doc_id")).first()[0] == 0
+    assert rows.select(tokens.encode_text(F.col("text"), tokens.Tokenizer.from_file(tokenizer_file))).collect()[0][0]
+    assert rows.select(remembered("doc_id")).collect()[0][0] == 0
 
 
 def test_benchmark_passages_are_found_word_for_word(spark, documents):
