@@ -3,7 +3,8 @@
 import pytest
 
 from adtrail import jobs
-from adtrail.plans import silver
+from adtrail.plans import insights, silver
+from adtrail.sources.exports import read_exports
 from conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -35,3 +36,9 @@ def test_scan_reads_only_needed_columns(spark):
 def test_calendar_is_broadcast(spark):
     plan = jobs.weekday_order_validity(spark, sf_dir("sf0.001"))._jdf.queryExecution().toString()
     assert "BroadcastExchange" in plan or "broadcast" in plan.lower()
+
+
+def test_each_payload_is_parsed_once(spark):
+    events = read_exports(spark, sf_dir("sf0.001")).events
+    for rows in (silver.split_events(events).events, silver.split_events(events).quarantine, insights.event_previews(events)):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
