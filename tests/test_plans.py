@@ -42,3 +42,10 @@ def test_each_payload_is_parsed_once(spark):
     events = read_exports(spark, sf_dir("sf0.001")).events
     for rows in (silver.split_events(events).events, silver.split_events(events).quarantine, insights.event_previews(events)):
         assert rows._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name, joined", [
+    ("campaign_kpis", "crm_invoices"), ("platform_kpis", "crm_invoices")])
+def test_reports_count_stored_flags(spark, name, joined):
+    read = getattr(jobs, name)(spark, sf_dir("sf0.001")).inputFiles()
+    assert read and not [f for f in read if joined in f]
