@@ -45,7 +45,7 @@ def test_each_payload_is_parsed_once(spark):
 
 
 @pytest.mark.parametrize("name, joined", [
-    ("campaign_kpis", "crm_invoices"), ("platform_kpis", "crm_invoices")])
+    ("campaign_kpis", "crm_invoices"), ("platform_kpis", "crm_invoices"), ("campaign_performance_report", "dim_usuario")])
 def test_reports_count_stored_flags(spark, name, joined):
     read = getattr(jobs, name)(spark, sf_dir("sf0.001")).inputFiles()
     assert read and not [f for f in read if joined in f]
